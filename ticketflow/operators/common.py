@@ -4,7 +4,9 @@ The ticket data is skewed: a few reporters file many tickets, a few old
 tickets collect history rows from everywhere and one service-desk account
 writes a large share of the audit trail.  Per-group numbering and per-group
 top-k therefore never rely on a plain ``Window.partitionBy(group)``, which
-would put a hot group into a single task.
+would put a hot group into a single task.  Slice keys are always computed
+from the data (never from partition ids), so that every branch of a plan,
+and every retry of a task, assigns a row to the same slice.
 """
 
 from __future__ import annotations
@@ -68,21 +70,38 @@ def person(users: DataFrame, id_col: str, prefix: str) -> DataFrame:
                         F.col("email").alias(f"{prefix}_email"))
 
 
-def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
+def _as_number(col: Column, dtype: str) -> Column:
+    return F.unix_micros(col) if dtype == "timestamp" else col.cast("double")
+
+
+def number_within(df: DataFrame, group: str, order: Sequence[tuple[str, bool]],
+                  name: str = "position", rows_per_slice: int = 1_000_000,
+                  slices: int = 64) -> DataFrame:
     """Add ``row_number() over (partition by group order by order)`` without a hot task.
 
-    ``order`` must make rows of a group totally ordered.  Rows are first
-    range-partitioned on (group, order), so a group holding a third of the
-    data is cut into several contiguous slices; each slice numbers its rows
-    locally, and slice offsets come from a small per-(group, slice) count
-    table.  Exact, and no task sees more than one slice.
+    ``order`` lists ``(column, descending)`` pairs that order a group's rows
+    totally; the first must be numeric or a timestamp.  Groups holding more
+    than ``rows_per_slice`` rows are cut into ``slices`` equal-width ranges of
+    that first column (from the group's exact min and max, so every plan
+    branch cuts alike); each (group, slice) numbers its rows with a window,
+    and slice offsets come from a small per-(group, slice) count table.
+    Exact, and a hot group is spread over many tasks.
     """
-    keys = [F.col(group), *order]
-    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *keys).withColumn("_slice", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order)))
+    first, first_desc = order[0]
+    dtype = dict(df.dtypes)[first]
+    key = _as_number(F.col(first), dtype)
+    stats = (df.groupBy(group)
+             .agg(F.count(F.lit(1)).alias("_rows"), F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+             .where(F.col("_rows") > rows_per_slice)
+             .select(group, "_lo", "_hi"))
+    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
+    rel = (key - F.col("_lo")).cast("double") / span
+    slice_ = F.coalesce(
+        F.floor((F.lit(1.0) - rel if first_desc else rel) * F.lit(slices)).cast("int"), F.lit(0))
+    sorted_by = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
+    sliced = df.join(stats, group, "left").withColumn("_slice", slice_).drop("_lo", "_hi")
+    local = sliced.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*sorted_by)))
     sizes = local.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

@@ -21,14 +21,10 @@ from ticketflow.operators.common import (code_lookup, distinct_by, distinct_tick
 
 
 
-def history_order():
-    """Audit trail order: newest first, larger id first on ties."""
-    return [F.col("changed_at").desc(), F.col("id").desc()]
-
-
-def comment_order():
-    """Comment order: oldest first, smaller id first on ties."""
-    return [F.col("created_at").asc(), F.col("id").asc()]
+# Audit trail order: newest first, larger id first on ties.
+HISTORY_ORDER = (("changed_at", True), ("id", True))
+# Comment and attachment order: oldest first, smaller id first on ties.
+COMMENT_ORDER = (("created_at", False), ("id", False))
 
 
 def requests_from(claims: str | None, ticket_id: int | None, spark, include_internal: bool = False):
@@ -72,7 +68,7 @@ def ticket_history(tickets: DataFrame, history: DataFrame, users: DataFrame,
     ok = decided.where(F.col("outcome") == "ok").select("ticket_id", "outcome")
     rows = (history.join(ok, "ticket_id")
             .join(person(users, "user_id", "user"), "user_id", "left"))
-    rows = number_within(rows, "ticket_id", history_order())
+    rows = number_within(rows, "ticket_id", HISTORY_ORDER)
     cols = [("position", "int"), ("id", "bigint"), ("action", "string"),
             ("description", "string"), ("user_id", "string"), ("user_name", "string"),
             ("user_email", "string"), ("old_value", "string"), ("new_value", "string"),
@@ -95,7 +91,7 @@ def ticket_comments(tickets: DataFrame, comments: DataFrame, users: DataFrame,
     rows = (distinct_by(comments, "id").join(ok, "ticket_id")
             .where(~F.col("is_internal") | F.col("_internal"))
             .join(person(users, "user_id", "user"), "user_id", "left"))
-    rows = number_within(rows, "ticket_id", comment_order())
+    rows = number_within(rows, "ticket_id", COMMENT_ORDER)
     cols = [("position", "int"), ("id", "bigint"), ("user_id", "string"), ("user_name", "string"),
             ("user_email", "string"), ("content", "string"), ("is_internal", "boolean"),
             ("created_at", "timestamp")]
@@ -229,7 +225,7 @@ def audit_trail(history: DataFrame, tickets: DataFrame, users: DataFrame) -> Dat
     """Every existing ticket's audit trail with authors, numbered newest first per ticket."""
     rows = (history.join(existing_ids(tickets), "ticket_id", "left_semi")
             .join(person(users, "user_id", "user"), "user_id", "left"))
-    rows = number_within(rows, "ticket_id", history_order())
+    rows = number_within(rows, "ticket_id", HISTORY_ORDER)
     return rows.select("ticket_id", "position", "id", "action", "description", "user_id",
                        "user_name", "user_email", "old_value", "new_value", "changed_at")
 
@@ -239,6 +235,6 @@ def ticket_attachments(tickets: DataFrame, attachments: DataFrame, users: DataFr
     rows = (attachments.drop("storage_path")
             .join(existing_ids(tickets), "ticket_id", "left_semi")
             .join(person(users, "user_id", "user"), "user_id", "left"))
-    rows = number_within(rows, "ticket_id", [F.col("created_at").asc(), F.col("id").asc()])
+    rows = number_within(rows, "ticket_id", COMMENT_ORDER)
     return rows.select("ticket_id", "position", "id", "file_name", "mime_type", "size_bytes",
                        "user_id", "user_name", "user_email", "created_at")
