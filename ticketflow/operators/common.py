@@ -154,3 +154,68 @@ def newest_first() -> list[Column]:
 def ordered_ids(items: Column, sort_fields: Sequence[tuple[str, bool]], value: str) -> Column:
     """Sort an array of structs by fields and keep one field of each element."""
     return F.transform(sort_structs(items, sort_fields), lambda x: x[value])
+
+
+def _hot_slices(df: DataFrame, group: str, order: str, rows_per_slice: int, slices: int) -> DataFrame:
+    """Add ``_slice``: 0 for ordinary groups, an equal-width range of ``order`` for hot ones."""
+    stats = (df.groupBy(group)
+             .agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+             .where(F.col("_rows") > rows_per_slice)
+             .select(group, "_lo", "_hi"))
+    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
+    slice_ = F.coalesce(
+        F.floor((F.col(order) - F.col("_lo")).cast("double") / span * F.lit(slices)).cast("int"),
+        F.lit(0))
+    return df.join(stats, group, "left").withColumn("_slice", slice_).drop("_lo", "_hi")
+
+
+def last_before(df: DataFrame, group: str, order: str, cols: Sequence[str],
+                rows_per_slice: int = 1_000_000, slices: int = 64) -> DataFrame:
+    """Add ``<col>_before``: the last non-null ``col`` among earlier rows of the group.
+
+    ``order`` is a unique integer (a command seq).  This is the running state
+    of a sequential replay: a value set by an earlier command stays until a
+    later one sets it again.  Hot groups are cut into ``slices`` ranges of
+    ``order``; each slice scans with a window and the last value of every
+    earlier slice is carried in from a per-(group, slice) summary.  Wrap a
+    value in a struct when "set to null" must count as a value.
+    """
+    sliced = _hot_slices(df, group, order, rows_per_slice, slices)
+    w = (Window.partitionBy(group, "_slice").orderBy(order)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    local = sliced.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_lb_{c}") for c in cols])
+    summary = sliced.groupBy(group, "_slice").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_sl_{c}") for c in cols])
+    wc = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(group, "_slice",
+                           *[F.last(f"_sl_{c}", ignorenulls=True).over(wc).alias(f"_cy_{c}")
+                             for c in cols])
+    out = local.join(carry, [group, "_slice"])
+    for c in cols:
+        out = out.withColumn(f"{c}_before", F.coalesce(F.col(f"_lb_{c}"), F.col(f"_cy_{c}")))
+    return out.drop("_slice", *[f"_lb_{c}" for c in cols], *[f"_cy_{c}" for c in cols])
+
+
+def dense_number(df: DataFrame, order: Sequence[str], start: Column, name: str = "id",
+                 slices: int | None = None) -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in ``order`` without a single-task window.
+
+    The first ``order`` column is an integer (a command seq).  Rows fall into
+    equal-width ranges of it; each range numbers its rows locally and adds
+    the row count of all earlier ranges, from a table of at most ``slices``
+    rows that is broadcast back.
+    """
+    parts = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = order[0]
+    bounds = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"))
+    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    width = (hi - lo + F.lit(1)).cast("double") / F.lit(parts)
+    sliced = df.withColumn("_slice", F.floor((F.col(first) - lo) / width).cast("int"))
+    local = sliced.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_slice").orderBy(*order)))
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_slice", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (local.join(F.broadcast(offsets), "_slice")
+            .withColumn(name, (start + F.col("_off") + F.col("_local")).cast("bigint"))
+            .drop("_slice", "_local", "_off"))
