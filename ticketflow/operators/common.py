@@ -16,6 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A group with more rows than this is "hot": per-group scans and numbering
+# cut it into SLICES ranges of its ordering column instead of one task.
+HOT_GROUP_ROWS = 1_000_000
+SLICES = 64
+
 
 def distinct_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Collapse rows that repeat a key.
@@ -75,8 +80,8 @@ def _as_number(col: Column, dtype: str) -> Column:
 
 
 def number_within(df: DataFrame, group: str, order: Sequence[tuple[str, bool]],
-                  name: str = "position", rows_per_slice: int = 1_000_000,
-                  slices: int = 64) -> DataFrame:
+                  name: str = "position", rows_per_slice: int | None = None,
+                  slices: int | None = None) -> DataFrame:
     """Add ``row_number() over (partition by group order by order)`` without a hot task.
 
     ``order`` lists ``(column, descending)`` pairs that order a group's rows
@@ -87,6 +92,8 @@ def number_within(df: DataFrame, group: str, order: Sequence[tuple[str, bool]],
     and slice offsets come from a small per-(group, slice) count table.
     Exact, and a hot group is spread over many tasks.
     """
+    rows_per_slice = rows_per_slice or HOT_GROUP_ROWS
+    slices = slices or SLICES
     first, first_desc = order[0]
     dtype = dict(df.dtypes)[first]
     key = _as_number(F.col(first), dtype)
@@ -170,7 +177,7 @@ def _hot_slices(df: DataFrame, group: str, order: str, rows_per_slice: int, slic
 
 
 def last_before(df: DataFrame, group: str, order: str, cols: Sequence[str],
-                rows_per_slice: int = 1_000_000, slices: int = 64) -> DataFrame:
+                rows_per_slice: int | None = None, slices: int | None = None) -> DataFrame:
     """Add ``<col>_before``: the last non-null ``col`` among earlier rows of the group.
 
     ``order`` is a unique integer (a command seq).  This is the running state
@@ -180,7 +187,7 @@ def last_before(df: DataFrame, group: str, order: str, cols: Sequence[str],
     earlier slice is carried in from a per-(group, slice) summary.  Wrap a
     value in a struct when "set to null" must count as a value.
     """
-    sliced = _hot_slices(df, group, order, rows_per_slice, slices)
+    sliced = _hot_slices(df, group, order, rows_per_slice or HOT_GROUP_ROWS, slices or SLICES)
     w = (Window.partitionBy(group, "_slice").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, -1))
     local = sliced.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_lb_{c}") for c in cols])
