@@ -22,7 +22,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -37,13 +37,13 @@ def read_table(spark: SparkSession, folder: str, name: str, missing_ok: bool = F
     """
     spec = S.ALL[name]
     path = table_path(folder, name)
-    if missing_ok and not _exists(spark, path):
+    if missing_ok and not path_exists(spark, path):
         return spark.createDataFrame([], spec.schema)
     return spark.read.schema(spec.schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    return _exists(spark, table_path(folder, name))
+    return path_exists(spark, table_path(folder, name))
 
 
 @dataclass(frozen=True)
