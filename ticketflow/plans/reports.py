@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.operators import documents, reports
+from ticketflow.operators import documents, reports, suggest
 from ticketflow.sources.tables import new_output_folder, read_table, table_path
 
 
@@ -96,3 +96,8 @@ def export_ticket_documents(spark: SparkSession, folder: str, target: str | None
     (docs.write.mode("errorifexists").option("ignoreNullFields", "false")
      .option("timestampFormat", JSON_TIMESTAMP).json(out))
     return spark.read.schema(docs.schema).option("timestampFormat", JSON_TIMESTAMP).json(out)
+
+
+def suggest_category(spark: SparkSession, folder: str) -> DataFrame:
+    """A suggested category for every uncategorized ticket, from the categorized ones."""
+    return suggest.suggest_category(*_t(spark, folder, "tickets", "categories"))
