@@ -155,3 +155,23 @@ def distinct_commenters_per_category(tickets: DataFrame, comments: DataFrame) ->
         F.col("id").alias("ticket_id"), "category_id")
     people = pairs.join(cats, "ticket_id").select("category_id", "user_id").distinct()
     return people.groupBy("category_id").agg(F.count(F.lit(1)).alias("people"))
+
+
+# Status codes after which a ticket counts as closed.
+CLOSED_CODES = ("resuelta", "cerrada", "cancelada")
+
+
+def reopened_tickets(history: DataFrame, statuses: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Existing tickets moved from a closed status back to an open one, per its audit trail.
+
+    Status rows carry display names, so closed names come from the status
+    catalog.  One row per reopened ticket: how often, and the last time.
+    """
+    names = statuses.where(F.col("code").isin(*CLOSED_CODES)).select(F.col("name").alias("old_value"))
+    open_names = statuses.where(~F.col("code").isin(*CLOSED_CODES)).select(F.col("name").alias("new_value"))
+    moves = (history.where(F.col("action") == STATUS_CHANGED)
+             .join(names.distinct(), "old_value", "left_semi")
+             .join(open_names.distinct(), "new_value", "left_semi")
+             .join(existing_ids(tickets), "ticket_id", "left_semi"))
+    return moves.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("reopenings"),
+                                          F.max("changed_at").alias("last_reopened_at"))

@@ -101,3 +101,8 @@ def export_ticket_documents(spark: SparkSession, folder: str, target: str | None
 def suggest_category(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested category for every uncategorized ticket, from the categorized ones."""
     return suggest.suggest_category(*_t(spark, folder, "tickets", "categories"))
+
+
+def reopened_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets reopened after being resolved, closed or cancelled, from their audit trail."""
+    return reports.reopened_tickets(*_t(spark, folder, "history", "statuses", "tickets"))
