@@ -69,3 +69,29 @@ def test_purge_keeps_every_non_orphan_row(spark, odd):
         cleaned = read_table(spark, out, name)
         assert cleaned.join(ids, "ticket_id", "left_anti").count() == 0
         assert cleaned.count() == df.join(ids, "ticket_id", "left_semi").count()
+
+
+def test_create_missing_tables_leaves_existing_ones(spark, sf001):
+    from ticketflow.sources.tables import create_missing_tables
+
+    folder = tempfile.mkdtemp(prefix="partial-", dir="/tmp")
+    read_table(spark, sf001, "statuses").write.parquet(f"{folder}/statuses.parquet")
+    made = create_missing_tables(spark, folder)
+    assert "statuses" not in made and set(made) == set(S.ALL) - {"statuses"}
+    assert read_table(spark, folder, "statuses").count() == read_table(spark, sf001, "statuses").count()
+    assert read_table(spark, folder, "tickets").count() == 0
+    assert create_missing_tables(spark, folder) == []
+
+
+def test_single_ticket_read_filters_at_the_scan(spark, sf01, capsys):
+    from ticketflow.plans import reads
+
+    # Made-up admin claims reading one stored ticket.
+    df = reads.ticket_history(spark, sf01, claims='{"user_id": "x", "role": "admin"}',
+                              ticket_id=100)
+    capsys.readouterr()
+    df.explain(mode="formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(ticket_id,100)" in plan
+    assert df.where("outcome = 'ok'").count() == read_table(spark, sf01, "history").where(
+        "ticket_id = 100").count()

@@ -132,7 +132,11 @@ def ticket_history(spark: SparkSession, folder: str, claims: str | None = None,
     if ticket_id is None:
         req = busiest_ticket_request(tickets, history.select("ticket_id"))
     else:
+        # A literal id reaches the Parquet scans, so only row groups that
+        # can hold the ticket are read.
         req = documents.requests_from(claims, ticket_id, spark)
+        tickets = tickets.where(F.col("id") == F.lit(ticket_id))
+        history = history.where(F.col("ticket_id") == F.lit(ticket_id))
     return documents.ticket_history(tickets, history, users, req)
 
 
@@ -145,6 +149,8 @@ def ticket_comments(spark: SparkSession, folder: str, claims: str | None = None,
                                      include_internal)
     else:
         req = documents.requests_from(claims, ticket_id, spark, include_internal)
+        tickets = tickets.where(F.col("id") == F.lit(ticket_id))
+        comments = comments.where(F.col("ticket_id") == F.lit(ticket_id))
     return documents.ticket_comments(tickets, comments, users, req)
 
 

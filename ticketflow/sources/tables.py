@@ -46,6 +46,40 @@ def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     return path_exists(spark, table_path(folder, name))
 
 
+def create_missing_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Create every store table absent from ``folder`` as an empty table; leave the rest alone.
+
+    Returns the names of the tables it created.
+    """
+    made = []
+    for name, spec in S.ALL.items():
+        if not table_exists(spark, folder, name):
+            spark.createDataFrame([], spec.schema).write.mode("ignore").parquet(table_path(folder, name))
+            made.append(name)
+    return made
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, source_table: str,
+                    partition_column: str | None = None, lower: int | None = None,
+                    upper: int | None = None, partitions: int = 1,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """Read one store table from a live database, cast to its declared schema.
+
+    With ``partition_column`` (a numeric key such as ``id``) and its bounds,
+    Spark issues ``partitions`` range queries in parallel instead of one.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", source_table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", lower).option("upperBound", upper)
+                  .option("numPartitions", partitions))
+    df = reader.load()
+    spec = S.ALL[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+
+
 @dataclass(frozen=True)
 class Tables:
     """The nine tables of a ticket store snapshot."""
@@ -118,8 +152,12 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_store(tables: Tables, folder: str) -> Tables:
-    """Persist every table of a store into a new folder; returns the re-read store."""
+def write_store(tables: Tables, folder: str, only: tuple[str, ...] | None = None) -> Tables:
+    """Persist the tables of a store into a new folder; returns the re-read store.
+
+    With ``only``, just those tables are written (the others are returned
+    as given).
+    """
     sort_keys = {
         "tickets": ["created_at", "id"],
         "history": ["ticket_id", "id"],
@@ -127,7 +165,8 @@ def write_store(tables: Tables, folder: str) -> Tables:
         "attachments": ["ticket_id", "id"],
     }
     return Tables(**{
-        name: write_table(df, folder, name, sort_within=sort_keys.get(name))
+        name: (write_table(df, folder, name, sort_within=sort_keys.get(name))
+               if only is None or name in only else df)
         for name, df in tables.items()
     })
 
