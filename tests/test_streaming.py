@@ -10,7 +10,7 @@ from ticketflow import schemas as S
 from ticketflow.operators.replay import apply_commands
 from ticketflow.operators.reports import backlog_by_status_priority
 from ticketflow.plans import streams
-from ticketflow.sources.tables import load_commands, load_store, read_table
+from ticketflow.sources.tables import load_commands, load_store
 from ticketflow.streaming import commands as streaming
 
 from compare import spark_rows
@@ -38,10 +38,12 @@ def test_stream_apply_equals_batch_apply(spark, odd):
                                       max_files_per_trigger=1)
     batch = apply_commands(load_store(spark, odd), commands)
     assert spark_rows(tickets) == spark_rows(batch.tables.tickets.select(*S.TICKETS.columns))
-    folder = streaming.current_store_folder(spark, odd, root)
-    assert spark_rows(read_table(spark, folder, "users")) == \
-        spark_rows(batch.tables.users.select(*S.USERS.columns))
-    assert read_table(spark, folder, "history").count() == batch.tables.history.count()
+    current = streaming.current_store(spark, odd, root)
+    assert spark_rows(current.users) == spark_rows(batch.tables.users.select(*S.USERS.columns))
+    assert current.history.count() == batch.tables.history.count()
+    assert spark_rows(current.comments) == spark_rows(batch.tables.comments)
+    folders = streaming.current_folders(spark, odd, root)
+    assert folders["statuses"] == odd
 
     again = streams.stream_commands(spark, odd, root=root, source=landing)
     assert spark_rows(again) == spark_rows(tickets)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.sources.tables import new_output_folder, read_table, table_path
+from ticketflow.sources.tables import new_output_folder, table_path
 from ticketflow.streaming import commands as streaming
 
 
@@ -32,7 +32,7 @@ def stream_commands(spark: SparkSession, folder: str, root: str | None = None,
     query = streaming.start_apply(spark, folder, source or table_path(folder, "commands"), out,
                                   max_files_per_trigger)
     query.awaitTermination()
-    return read_table(spark, streaming.current_store_folder(spark, folder, out), "tickets")
+    return streaming.current_store(spark, folder, out).tickets
 
 
 def stream_backlog_counts(spark: SparkSession, folder: str, root: str | None = None,

@@ -7,9 +7,11 @@ Two streaming jobs read command files as they land in a folder:
   sink (its metadata log ignores files of an unfinished batch), and a
   streaming ``dropDuplicates`` on seq, so a restart never duplicates rows.
 * :func:`start_apply` keeps the ticket store current.  Each micro-batch is
-  applied with the batch replay on top of the last committed store version
-  and written as a new version folder; a one-row commit record per batch id
-  makes a retried batch a no-op.  State lives in the tables, not in the
+  applied with the batch replay on top of the last committed store version;
+  only the tables the batch changed are written, to a new version folder,
+  and the one-row commit record of the batch maps every table to the
+  folder holding its current copy, so a retried batch is a no-op and an
+  untouched table is never copied.  State lives in the tables, not in the
   state store, because a command touches both ticket and user keys and a
   ticket can reopen at any time.  The source must deliver commands in seq
   order: a command at or below the last applied seq is quarantined.
@@ -34,7 +36,17 @@ from ticketflow.operators.validation import command_errors
 from ticketflow.sources.tables import load_store, path_exists, read_table, table_path, write_store
 
 COMMIT_SCHEMA = ("batch_id bigint, folder string, last_seq bigint, hw_tickets bigint, "
-                 "hw_history bigint, hw_comments bigint")
+                 "hw_history bigint, hw_comments bigint, tables map<string,string>")
+
+# The tables each kind of accepted command changes.
+CHANGES = {
+    "create": ("tickets", "history"),
+    "update": ("tickets", "history"),
+    "assign": ("tickets", "history"),
+    "set_status": ("tickets", "history"),
+    "comment": ("comments", "history"),
+    "delete": ("tickets", "history", "comments", "attachments"),
+}
 
 
 def read_command_stream(spark: SparkSession, source: str,
@@ -102,6 +114,20 @@ def _backlog(tickets: DataFrame) -> DataFrame:
             .groupBy("status_id").agg(F.count(F.lit(1)).alias("tickets")))
 
 
+def _folders(last, snapshot: str) -> dict[str, str]:
+    """Table -> folder of its current copy, from a commit record (or the snapshot)."""
+    folders = {name: snapshot for name in S.STORE}
+    if last is not None and last["tables"]:
+        folders.update(last["tables"])
+    return folders
+
+
+def _store_of(spark: SparkSession, folders: dict[str, str]):
+    from ticketflow.sources.tables import Tables
+
+    return Tables(**{name: read_table(spark, folders[name], name) for name in S.STORE})
+
+
 def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame,
                 batch_id: int) -> None:
     """Apply one micro-batch of commands on top of the last committed store version."""
@@ -109,7 +135,7 @@ def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame,
     if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count():
         return
     last = latest_commit(spark, root)
-    current = last["folder"] if last else snapshot
+    folders = _folders(last, snapshot)
     last_seq = last["last_seq"] if last and last["last_seq"] is not None else None
     hw = {"tickets": last["hw_tickets"], "history": last["hw_history"],
           "comments": last["hw_comments"]} if last else None
@@ -119,16 +145,25 @@ def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame,
     fresh = batch.where(F.col("seq") > F.lit(last_seq)) if last_seq is not None else batch
     late.write.mode("errorifexists").parquet(table_path(out, "late_commands"))
 
-    store = load_store(spark, current)
+    store = _store_of(spark, folders)
     applied = apply_commands(store, fresh, hw)
-    written = write_store(applied.tables, out)
     applied.outcomes.write.mode("errorifexists").parquet(table_path(out, "outcomes"))
+    outcomes = spark.read.schema(applied.outcomes.schema).parquet(table_path(out, "outcomes"))
+    accepted = [r["op"] for r in outcomes.where(F.col("outcome") == "ok")
+                .select("op").distinct().collect()]
+    changed = sorted({t for op in accepted for t in CHANGES.get(op, ())}
+                     | ({"users"} if outcomes.where(F.col("actor_id").isNotNull()).limit(1).count()
+                        else set()))
+    written = write_store(applied.tables, out, tuple(changed))
     applied.audit.write.mode("errorifexists").parquet(table_path(out, "audit"))
+    for name in changed:
+        folders[name] = out
 
     # Backlog per status: previous counts plus the moves of the touched tickets.
-    if last and path_exists(spark, table_path(current, "backlog")):
+    previous_backlog = folders.get("backlog")
+    if previous_backlog and path_exists(spark, table_path(previous_backlog, "backlog")):
         previous = spark.read.schema("status_id int, tickets bigint").parquet(
-            table_path(current, "backlog"))
+            table_path(previous_backlog, "backlog"))
     else:
         previous = _backlog(store.tickets)
     touched = (applied.changed.select("id")
@@ -143,21 +178,21 @@ def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame,
                .groupBy("status_id").agg(F.sum("d").cast("bigint").alias("tickets"))
                .where(F.col("tickets") != 0))
     backlog.write.mode("errorifexists").parquet(table_path(out, "backlog"))
-
-    ids = (written.tickets.agg(F.max("id")).first()[0], written.history.agg(F.max("id")).first()[0],
-           written.comments.agg(F.max("id")).first()[0])
-    seen = fresh.agg(F.max("seq")).first()[0]
-    prev = (last["hw_tickets"], last["hw_history"], last["hw_comments"]) if last else (None,) * 3
-    created_top = applied.created.agg(F.max("id")).first()[0]
-    audit_top = applied.audit.agg(F.max("id")).first()[0]
-    comment_top = applied.comments.agg(F.max("id")).first()[0]
+    folders["backlog"] = out
 
     def top(*values):
         present = [v for v in values if v is not None]
         return max(present) if present else None
 
-    record = (batch_id, out, top(last_seq, seen), top(prev[0], ids[0], created_top),
-              top(prev[1], ids[1], audit_top), top(prev[2], ids[2], comment_top))
+    prev = (last["hw_tickets"], last["hw_history"], last["hw_comments"]) if last else (None,) * 3
+    record = (batch_id, out, top(last_seq, fresh.agg(F.max("seq")).first()[0]),
+              top(prev[0], store.tickets.agg(F.max("id")).first()[0],
+                  applied.created.agg(F.max("id")).first()[0]),
+              top(prev[1], store.history.agg(F.max("id")).first()[0],
+                  applied.audit.agg(F.max("id")).first()[0]),
+              top(prev[2], store.comments.agg(F.max("id")).first()[0],
+                  applied.comments.agg(F.max("id")).first()[0]),
+              folders)
     spark.createDataFrame([record], COMMIT_SCHEMA).write.mode("errorifexists").parquet(
         f"{root}/_commits/batch_id={batch_id}")
 
@@ -174,20 +209,25 @@ def start_apply(spark: SparkSession, snapshot: str, source: str, root: str,
     return writer.start()
 
 
-def current_store_folder(spark: SparkSession, snapshot: str, root: str) -> str:
-    last = latest_commit(spark, root)
-    return last["folder"] if last else snapshot
+def current_folders(spark: SparkSession, snapshot: str, root: str) -> dict[str, str]:
+    """Table -> folder of its current copy after the last committed batch."""
+    return _folders(latest_commit(spark, root), snapshot)
+
+
+def current_store(spark: SparkSession, snapshot: str, root: str):
+    """The store after the last committed batch."""
+    return _store_of(spark, current_folders(spark, snapshot, root))
 
 
 def current_backlog(spark: SparkSession, snapshot: str, root: str) -> DataFrame:
     """Ticket counts per status code of the current store version (null code: dangling id)."""
-    folder = current_store_folder(spark, snapshot, root)
-    path = table_path(folder, "backlog")
-    if path_exists(spark, path):
-        counts = spark.read.schema("status_id int, tickets bigint").parquet(path)
+    folders = current_folders(spark, snapshot, root)
+    store = _store_of(spark, folders)
+    if "backlog" in folders:
+        counts = spark.read.schema("status_id int, tickets bigint").parquet(
+            table_path(folders["backlog"], "backlog"))
     else:
-        counts = _backlog(read_table(spark, folder, "tickets"))
-    codes = read_table(spark, folder, "statuses").select(F.col("id").alias("status_id"),
-                                                         F.col("code").alias("status_code"))
+        counts = _backlog(store.tickets)
+    codes = store.statuses.select(F.col("id").alias("status_id"), F.col("code").alias("status_code"))
     return (counts.join(codes, "status_id", "left").groupBy("status_code")
             .agg(F.sum("tickets").cast("bigint").alias("tickets")))
