@@ -121,3 +121,26 @@ def test_random_logs_match_the_model(spark, base, seed):
     assert _rows(applied.audit.collect(), cols) == _rows(model.audit, cols)
     assert _rows(applied.tables.users.collect(), S.USERS.columns) == \
         _rows(model.users.values(), S.USERS.columns)
+
+
+def test_percentiles_within_one_percent_of_rank(spark, sf01):
+    from ticketflow.plans import reports
+
+    got = {r["priority_code"]: r for r in reports.resolution_time_percentiles(spark, sf01).collect()}
+    t = read_table(spark, sf01, "tickets").dropDuplicates(["id"]).where("resolved_at IS NOT NULL")
+    p = read_table(spark, sf01, "priorities").select(F.col("id").alias("priority_id"),
+                                                     F.col("code").alias("priority_code"))
+    hours = ((F.unix_micros("resolved_at") - F.unix_micros("created_at")) / 3_600_000_000.0)
+    rows = t.join(p, "priority_id", "left").select("priority_code", hours.alias("h")).collect()
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r["priority_code"], []).append(r["h"])
+    assert set(groups) == set(got)
+    for code, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[code]["n"] == n
+        for q, col in ((0.5, "p50_hours"), (0.9, "p90_hours")):
+            exact_rank = max(1, -(-int(q * n * 1000) // 1000))
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[code][col]) < 1e-9]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
