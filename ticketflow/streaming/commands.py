@@ -33,7 +33,7 @@ from ticketflow.functions import claims as C
 from ticketflow.operators.common import distinct_tickets
 from ticketflow.operators.replay import apply_commands
 from ticketflow.operators.validation import command_errors
-from ticketflow.sources.tables import load_store, path_exists, read_table, table_path, write_store
+from ticketflow.sources.tables import Tables, path_exists, read_table, table_path, write_store
 
 COMMIT_SCHEMA = ("batch_id bigint, folder string, last_seq bigint, hw_tickets bigint, "
                  "hw_history bigint, hw_comments bigint, tables map<string,string>")
@@ -122,9 +122,7 @@ def _folders(last, snapshot: str) -> dict[str, str]:
     return folders
 
 
-def _store_of(spark: SparkSession, folders: dict[str, str]):
-    from ticketflow.sources.tables import Tables
-
+def _store_of(spark: SparkSession, folders: dict[str, str]) -> Tables:
     return Tables(**{name: read_table(spark, folders[name], name) for name in S.STORE})
 
 
