@@ -144,3 +144,26 @@ def test_percentiles_within_one_percent_of_rank(spark, sf01):
             exact_rank = max(1, -(-int(q * n * 1000) // 1000))
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[code][col]) < 1e-9]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_ticket_document_applies_access_rules(spark, odd):
+    from ticketflow.plans import reads, reports
+
+    export = {r["id"]: r for r in reports.export_ticket_documents(spark, odd).collect()}
+    ticket = read_table(spark, odd, "comments").where("is_internal").first()["ticket_id"]
+    reporter = read_table(spark, odd, "tickets").where(F.col("id") == ticket).first()["reporter_id"]
+    # Made-up callers: the ticket's reporter as a student, an admin, and a stranger.
+    owner = json.dumps({"user_id": reporter, "role": "estudiante"})
+    admin = json.dumps({"user_id": "someone", "role": "Admin"})
+    stranger = json.dumps({"user_id": "stranger", "role": "estudiante"})
+    as_admin = reads.ticket_document(spark, odd, admin, ticket).first()
+    assert as_admin["outcome"] == "ok"
+    assert as_admin["comments"] == export[ticket]["comments"]
+    assert as_admin["history"] == export[ticket]["history"]
+    as_owner = reads.ticket_document(spark, odd, owner, ticket).first()
+    assert [c["id"] for c in as_owner["comments"]] == \
+        [c["id"] for c in export[ticket]["comments"] if not c["is_internal"]]
+    refused = reads.ticket_document(spark, odd, stranger, ticket).collect()
+    assert [(r["outcome"], r["id"]) for r in refused] == [("forbidden", None)]
+    missing = reads.ticket_document(spark, odd, admin, 10 ** 12).collect()
+    assert [r["outcome"] for r in missing] == ["not_found"]

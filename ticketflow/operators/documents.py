@@ -238,3 +238,29 @@ def ticket_attachments(tickets: DataFrame, attachments: DataFrame, users: DataFr
     rows = number_within(rows, "ticket_id", COMMENT_ORDER)
     return rows.select("ticket_id", "position", "id", "file_name", "mime_type", "size_bytes",
                        "user_id", "user_name", "user_email", "created_at")
+
+
+def ticket_document(tickets: DataFrame, statuses: DataFrame, priorities: DataFrame,
+                    categories: DataFrame, locations: DataFrame, users: DataFrame,
+                    history: DataFrame, comments: DataFrame, requests: DataFrame) -> DataFrame:
+    """The nested document of each requested ticket, behind the access rule.
+
+    One row per request: ``outcome`` (ok, forbidden or not_found) and, when
+    ok, the document.  Internal comments stay in the document only for an
+    administrator, unlike the export, which is an administrator's view.
+    """
+    decided = access_outcomes(requests, tickets)
+    ok = decided.where(F.col("outcome") == "ok").select(
+        F.col("ticket_id").alias("id"), "outcome", "is_admin")
+    wanted = ok.select(F.col("id").alias("ticket_id"))
+    docs = ticket_documents(tickets.join(ok.select("id"), "id", "left_semi"), statuses, priorities,
+                            categories, locations, users,
+                            history.join(wanted, "ticket_id", "left_semi"),
+                            comments.join(wanted, "ticket_id", "left_semi"))
+    doc_cols = docs.columns
+    served = (docs.join(ok, "id")
+              .withColumn("comments", F.filter("comments",
+                                               lambda c: ~c["is_internal"] | F.col("is_admin"))))
+    refused = decided.where(F.col("outcome") != "ok").select(
+        "outcome", *[F.lit(None).cast(docs.schema[c].dataType).alias(c) for c in doc_cols])
+    return served.select("outcome", *doc_cols).unionByName(refused)

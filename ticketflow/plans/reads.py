@@ -173,3 +173,20 @@ def nest_children(spark: SparkSession, folder: str) -> DataFrame:
 def ticket_attachments(spark: SparkSession, folder: str) -> DataFrame:
     tickets, attachments, users = _t(spark, folder, "tickets", "attachments", "users")
     return documents.ticket_attachments(tickets, attachments, users)
+
+
+def ticket_document(spark: SparkSession, folder: str, claims: str | None = None,
+                    ticket_id: int | None = None) -> DataFrame:
+    """One ticket's nested document as the caller may see it; by default the busiest ticket,
+    as its reporter sees it."""
+    names = ("tickets", "statuses", "priorities", "categories", "locations", "users", "history",
+             "comments")
+    t = dict(zip(names, _t(spark, folder, *names)))
+    if ticket_id is None:
+        req = busiest_ticket_request(t["tickets"], t["history"].select("ticket_id"))
+    else:
+        req = documents.requests_from(claims, ticket_id, spark)
+        t["tickets"] = t["tickets"].where(F.col("id") == F.lit(ticket_id))
+        t["history"] = t["history"].where(F.col("ticket_id") == F.lit(ticket_id))
+        t["comments"] = t["comments"].where(F.col("ticket_id") == F.lit(ticket_id))
+    return documents.ticket_document(*[t[n] for n in names], req)
