@@ -115,18 +115,19 @@ def shared_folder(spark: SparkSession) -> str:
 
     This is the folder named by ``spark.checkpoint.dir``.  When the session
     names none, the warehouse folder (the cluster's shared table location)
-    hosts a ``_checkpoints`` folder, which also becomes the session's
-    checkpoint folder.
+    hosts a ``_checkpoints`` folder.  Either way it also becomes the
+    session's checkpoint folder if none is set yet.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
-    if current:
+    if named:
+        folder = named.rstrip("/")
+    elif current:
         return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    folder = f"{warehouse}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
+    else:
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not current:
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
