@@ -12,22 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow import schemas as S
-from ticketflow.operators.common import distinct_by
+from ticketflow.operators.common import distinct_by, seq_ranges
 
 
 def prior_max(df: DataFrame, order: str, value: str, name: str,
               slices: int | None = None) -> DataFrame:
     """Add ``name`` = max(value) over all rows with a smaller ``order`` (null for the first).
 
-    ``order`` must be a unique integer.  Rows fall into ``slices`` equal-width
-    ranges of ``order`` (from its exact min and max); each slice runs its own
-    window, and the per-slice maxima -- a table of at most ``slices`` rows,
-    broadcast back -- carry the prefix across slice borders.
+    ``order`` must be a unique integer.  Rows fall into equal-width ranges of
+    ``order`` (from its exact min and max; at least ``slices`` of them, and
+    enough for a bounded number of rows each); each range runs its own window,
+    and the per-range maxima -- one row per range, broadcast back -- carry the
+    prefix across range borders.
     """
-    parts = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    width = (hi - lo + F.lit(1)).cast("double") / F.lit(parts)
+    lo, hi, parts = seq_ranges(df, order, slices)
+    width = (hi - lo + F.lit(1)).cast("double") / parts
     sliced = df.withColumn("_slice", F.floor((F.col(order) - lo) / width).cast("int"))
     within = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local_max", F.max(value).over(within))

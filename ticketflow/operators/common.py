@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A group with more rows than this is "hot": per-group scans and numbering
-# cut it into SLICES ranges of its ordering column instead of one task.
+# cut it into ranges of its ordering column, at least SLICES of them and
+# enough for about HOT_GROUP_ROWS rows each, instead of one task.
 HOT_GROUP_ROWS = 1_000_000
 SLICES = 64
 
@@ -100,13 +101,13 @@ def number_within(df: DataFrame, group: str, order: Sequence[tuple[str, bool]],
     stats = (df.groupBy(group)
              .agg(F.count(F.lit(1)).alias("_rows"), F.min(key).alias("_lo"), F.max(key).alias("_hi"))
              .where(F.col("_rows") > rows_per_slice)
-             .select(group, "_lo", "_hi"))
+             .select(group, "_lo", "_hi", _slice_count("_rows", rows_per_slice, slices)))
     span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
     rel = (key - F.col("_lo")).cast("double") / span
     slice_ = F.coalesce(
-        F.floor((F.lit(1.0) - rel if first_desc else rel) * F.lit(slices)).cast("int"), F.lit(0))
+        F.floor((F.lit(1.0) - rel if first_desc else rel) * F.col("_k")).cast("int"), F.lit(0))
     sorted_by = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
-    sliced = df.join(stats, group, "left").withColumn("_slice", slice_).drop("_lo", "_hi")
+    sliced = df.join(stats, group, "left").withColumn("_slice", slice_).drop("_lo", "_hi", "_k")
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*sorted_by)))
     sizes = local.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
@@ -163,17 +164,23 @@ def ordered_ids(items: Column, sort_fields: Sequence[tuple[str, bool]], value: s
     return F.transform(sort_structs(items, sort_fields), lambda x: x[value])
 
 
+def _slice_count(rows: str, rows_per_slice: int, at_least: int) -> Column:
+    """Slices for a hot group: enough for about ``rows_per_slice`` rows each, at least ``at_least``."""
+    return F.greatest(F.lit(at_least).cast("long"),
+                      F.ceil(F.col(rows) / F.lit(rows_per_slice)).cast("long")).alias("_k")
+
+
 def _hot_slices(df: DataFrame, group: str, order: str, rows_per_slice: int, slices: int) -> DataFrame:
     """Add ``_slice``: 0 for ordinary groups, an equal-width range of ``order`` for hot ones."""
     stats = (df.groupBy(group)
              .agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
              .where(F.col("_rows") > rows_per_slice)
-             .select(group, "_lo", "_hi"))
+             .select(group, "_lo", "_hi", _slice_count("_rows", rows_per_slice, slices)))
     span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
     slice_ = F.coalesce(
-        F.floor((F.col(order) - F.col("_lo")).cast("double") / span * F.lit(slices)).cast("int"),
+        F.floor((F.col(order) - F.col("_lo")).cast("double") / span * F.col("_k")).cast("int"),
         F.lit(0))
-    return df.join(stats, group, "left").withColumn("_slice", slice_).drop("_lo", "_hi")
+    return df.join(stats, group, "left").withColumn("_slice", slice_).drop("_lo", "_hi", "_k")
 
 
 def last_before(df: DataFrame, group: str, order: str, cols: Sequence[str],
@@ -203,6 +210,20 @@ def last_before(df: DataFrame, group: str, order: str, cols: Sequence[str],
     return out.drop("_slice", *[f"_lb_{c}" for c in cols], *[f"_cy_{c}" for c in cols])
 
 
+def seq_ranges(df: DataFrame, order: str, slices: int | None):
+    """Scalar subqueries: min and max of ``order`` and how many equal-width ranges to cut.
+
+    The count is at least ``slices`` (default: the shuffle partitions) and
+    large enough for about HOT_GROUP_ROWS rows per range.
+    """
+    parts = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
+                    F.count(F.lit(1)).alias("n"))
+    count = bounds.select(F.greatest(F.lit(parts).cast("long"),
+                                     F.ceil(F.col("n") / F.lit(HOT_GROUP_ROWS)).cast("long")))
+    return bounds.select("lo").scalar(), bounds.select("hi").scalar(), count.scalar()
+
+
 def dense_number(df: DataFrame, order: Sequence[str], start: Column, name: str = "id",
                  slices: int | None = None) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` without a single-task window.
@@ -212,11 +233,9 @@ def dense_number(df: DataFrame, order: Sequence[str], start: Column, name: str =
     the row count of all earlier ranges, from a table of at most ``slices``
     rows that is broadcast back.
     """
-    parts = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     first = order[0]
-    bounds = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    width = (hi - lo + F.lit(1)).cast("double") / F.lit(parts)
+    lo, hi, parts = seq_ranges(df, first, slices)
+    width = (hi - lo + F.lit(1)).cast("double") / parts
     sliced = df.withColumn("_slice", F.floor((F.col(first) - lo) / width).cast("int"))
     local = sliced.withColumn("_local", F.row_number().over(
         Window.partitionBy("_slice").orderBy(*order)))
