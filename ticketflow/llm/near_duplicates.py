@@ -142,7 +142,7 @@ def bucket_links(prints: DataFrame, radius: int = RADIUS, tile: int = TILE) -> D
             yield pa.RecordBatch.from_arrays([pa.array(prints[linked]), pa.array(prints[labels[linked]])],
                                              names=["a", "b"])
 
-    return met.repartition(*key).sortWithinPartitions(*key).mapInArrow(link, "a long, b long").distinct()
+    return met.repartition(*key).sortWithinPartitions(*key).mapInArrow(link, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -151,18 +151,18 @@ def components(links: DataFrame) -> DataFrame:
     Links are re-hung in rounds, from larger neighbours to the smallest
     neighbour and then from each node to its smallest, until every group is a star.
     """
-    links = save(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b"), "links")
-    seen = None
+    links = save(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+                 .distinct(), "links")
     while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                                              F.struct(F.col("b").alias("n"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+                                              )).alias("e")).select("e.*")
+        if ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 and up > 0").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        seen = state
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = hung.groupBy("a").agg(F.min("b").alias("m"))
-        hung = hung.join(least, "a")
+        hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        hung = hung.join(hung.groupBy("a").agg(F.min("b").alias("m")), "a")
         links = save(hung.select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                                    F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("l"))
                      .select("l.a", "l.b").where("a > b").distinct(), "links")

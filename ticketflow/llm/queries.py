@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm import decontamination, mixing, quality, sharding
+from ticketflow.llm import (decontamination, language, language_model, mixing, quality, repeats, rules,
+                            sharding)
 from ticketflow.llm import near_duplicates as duplicates
 from ticketflow.llm.common import held_out, read
 
@@ -57,3 +58,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = quality.score_documents(read(spark, folder, "documents"), labels, ~held_out(5, 0))
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, judged by its text."""
+    found = language.identify(read(spark, folder, "documents"), ~held_out(4, 2))
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the fixed rules and lie in the normal range of their language and source."""
+    return rules.judge(read(spark, folder, "documents")).select("doc_id", *rules.COUNTS, "base_failed", "kept", "distance")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a model of the corpus."""
+    scores = language_model.score_texts(read(spark, folder, "documents"), ~held_out(7, 2))
+    return scores.select("doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left without it."""
+    return repeats.remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
