@@ -68,6 +68,12 @@ def running_totals(rows: DataFrame, by: list[str], order: list[str], size: str,
             .drop("__range", "__r", "__ahead", "__inside", *[f"__by_{c}" for c in by]))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for steps that need much memory for each."""
+    for batch in batches:
+        yield from (batch.slice(low, rows) for low in range(0, batch.num_rows, rows))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that rows equal in ``key`` are never parted."""
     held: list[pa.RecordBatch] = []

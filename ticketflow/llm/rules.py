@@ -32,11 +32,7 @@ CORE_SCALE = 1.41
 SHARED_ROWS = 25.0
 #: Differences this small (standard deviation) are never unusual.
 LEAST_SPREAD = np.array([0.5, 0.3, 0.03, 0.15, 0.15])
-VECTOR = [F.log1p("n_words"), F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-          F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
-          F.sqrt(F.col("n_dup_lines") / F.greatest("n_words", F.lit(1))),
-          F.sqrt(F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)))]
-DIMS = range(len(VECTOR))
+DIMS = range(5)
 GROUP = ["lang", "source"]
 
 
@@ -61,6 +57,13 @@ def _symbols(text: bytes) -> int:
     return len(text) - len(text.translate(None, SYMBOLS))
 
 
+def vector() -> list[Column]:
+    """The counts as values of similar spread, whatever the length of the text."""
+    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
+    return [F.log1p("n_words"), F.col("word_chars") / words, F.sqrt(F.col("n_symbols") / chars),
+            F.sqrt(F.col("n_dup_lines") / words), F.sqrt(F.col("n_repeat_words") / words)]
+
+
 def text_counts(docs: DataFrame, keep: dict[str, Column]) -> DataFrame:
     """``keep`` columns and :data:`COUNTS` of every row."""
     rows = docs.select(*[c.alias(name) for name, c in keep.items()], F.col("text").cast("binary").alias("__text"))
@@ -115,7 +118,7 @@ def judge(docs: DataFrame, keep: dict[str, Column] | None = None, cutoff: float
     names = {f"__k{i}": c for i, c in enumerate(keep.values())}
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = text_counts(docs, names | {c: F.col(c).cast("string") for c in GROUP})
-    rows = save(rows.select("*", failed.alias("base_failed"), *[x.alias(f"x{i}") for i, x in enumerate(VECTOR)]), "counts")
+    rows = save(rows.select("*", failed.alias("base_failed"), *[x.alias(f"x{i}") for i, x in enumerate(vector())]), "counts")
     core = rows.where("not base_failed").select(*GROUP, *[f"x{i}" for i in DIMS])
     sums = [F.count("*").cast("double").alias("n"), *[F.sum(f"x{i}").alias(f"s{i}") for i in DIMS],
             *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i in DIMS for j in DIMS if i <= j]]
