@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import tempfile
 
 from pyspark.sql import functions as F
@@ -49,6 +50,20 @@ def test_stream_apply_equals_batch_apply(spark, odd):
     assert spark_rows(again) == spark_rows(tickets)
 
 
+def test_commands_may_arrive_out_of_order(spark, odd):
+    landing, commands = _split_log(spark, odd)
+    root = tempfile.mkdtemp(prefix="reverse-", dir="/tmp")
+    for part in (1, 2, 0, 1):  # the last one is a redelivery
+        batch = spark.read.schema(S.COMMANDS.schema).parquet(f"{landing}/part={part}")
+        streaming.apply_batch(spark, odd, root, batch, len(list(pathlib.Path(root, "_commits").glob("batch_id=*"))))
+    current = streaming.current_store(spark, odd, root)
+    expected = apply_commands(load_store(spark, odd), commands).tables
+    assert spark_rows(current.tickets) == spark_rows(expected.tickets.select(*S.TICKETS.columns))
+    assert spark_rows(current.users) == spark_rows(expected.users.select(*S.USERS.columns))
+    assert spark_rows(current.comments) == spark_rows(expected.comments)
+    assert current.history.count() == expected.history.count()
+
+
 def test_stream_backlog_equals_recount(spark, odd):
     landing, commands = _split_log(spark, odd)
     root = tempfile.mkdtemp(prefix="backlog-", dir="/tmp")

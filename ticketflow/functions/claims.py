@@ -4,8 +4,9 @@ Claims arrive as free-form JSON from the login service.  The actor id is the
 value of the *first key present* among ``user_id``, ``id`` and ``sub`` --
 present with a null value counts as present, so ``{"user_id": null,
 "sub": "x"}`` has a null actor.  ``json_object_keys`` tells which keys are
-present (null for text that is not a JSON object); ``from_json`` with a struct
-schema gives their values, with non-string values kept as their JSON text.
+present; ``from_json`` with a struct schema gives their values, with non-string
+values kept as their JSON text.  Both read on past small faults, so two
+stricter functions decide whether the text is JSON at all.
 """
 
 from __future__ import annotations
@@ -39,7 +40,11 @@ def actor(claims: Column) -> Column:
     null fields.  ``role`` is lower-cased but not trimmed ('' when no role key
     is present); ``email`` defaults to ''.
     """
-    keys = F.json_object_keys(claims)
+    # try_parse_json rejects single quotes and cut-off text; as the only item of
+    # an array, the claims can have nothing after their closing brace.
+    valid = F.try_parse_json(claims).isNotNull() & (
+        F.json_array_length(F.concat(F.lit("["), claims, F.lit("]"))) == 1)
+    keys = F.when(valid, F.json_object_keys(claims))
     vals = F.from_json(claims, _CLAIMS_SCHEMA)
     parsed = keys.isNotNull()
     actor_id = F.when(parsed, _first_present(keys, vals, ID_KEYS))

@@ -6,22 +6,18 @@ add-one smoothing over the vocabulary.  Scoring joins each ticket's token
 counts to the per-(token, category) log weights on the token (an equi-join
 that adaptive execution splits on very common tokens), sums the evidence
 per (ticket, category), and adds each category's prior and smoothing term.
-The per-category terms form one small array (its size is checked against
-MAX_CATEGORIES) attached to every ticket as a scalar subquery, so every
-category is scored for every ticket without a cross join.  Whole texts are
-used: title and description, every token.
+Only categories that share a word with the ticket are scored; a ticket that
+shares none gets the most common category.  Whole texts are used: title and
+description, every token.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.operators.common import distinct_tickets
 
-# The per-category model terms are attached to every ticket; above this many
-# categories the suggestion refuses to run rather than ship a large array.
-MAX_CATEGORIES = 10_000
 TOKEN = r"[^\p{L}\p{N}]+"
 
 
@@ -57,33 +53,23 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def score(targets: DataFrame, weights: DataFrame, classes: DataFrame) -> DataFrame:
     """Best category per target ticket: ticket_id, category_id, probability."""
-    n_classes = classes.count()
-    if n_classes > MAX_CATEGORIES:
-        raise ValueError(f"{n_classes} categories exceed the limit of {MAX_CATEGORIES}")
     tokens = ticket_tokens(targets)
     sizes = tokens.groupBy("ticket_id").agg(F.sum("n").alias("size"))
     evidence = (tokens.join(weights, "token")
                 .groupBy("ticket_id", "category_id")
                 .agg(F.sum(F.col("n") * F.col("w")).alias("e")))
-    seen = evidence.groupBy("ticket_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("category_id", "e"))).alias("seen"))
-    terms = classes.agg(F.collect_list(F.struct("category_id", "prior", "norm")).alias("c")).scalar()
-    ids = targets.select(F.col("id").alias("ticket_id"))
-    docs = (ids.join(sizes, "ticket_id", "left").join(seen, "ticket_id", "left")
-            .withColumn("size", F.coalesce("size", F.lit(0))))
-
-    def class_score(c: Column) -> Column:
-        evidence_c = F.coalesce(F.try_element_at(F.col("seen"), c["category_id"]), F.lit(0.0))
-        return F.struct((c["prior"] - F.col("size") * c["norm"] + evidence_c).alias("s"),
-                        (-c["category_id"]).alias("neg_id"))
-
-    scored = (docs.withColumn("terms", terms)
-              .withColumn("scores", F.transform("terms", class_score)))
-    scored = scored.withColumn("best", F.array_max("scores"))
-    top = F.col("best.s")
-    spread = F.aggregate("scores", F.lit(0.0), lambda acc, x: acc + F.exp(x["s"] - top))
-    return scored.select("ticket_id", (-F.col("best.neg_id")).cast("int").alias("category_id"),
-                         (F.lit(1.0) / spread).alias("probability"))
+    scored = (evidence.join(classes, "category_id").join(sizes, "ticket_id")
+              .withColumn("s", F.col("prior") - F.col("size") * F.col("norm") + F.col("e")))
+    # Scores are logarithms; the sum of their exponentials is taken around the best.
+    best = scored.groupBy("ticket_id").agg(
+        F.max(F.struct("s", (-F.col("category_id")).alias("neg_id"))).alias("best"))
+    spread = (scored.join(best, "ticket_id").groupBy("ticket_id")
+              .agg(F.first("best").alias("best"), F.sum(F.exp(F.col("s") - F.col("best.s"))).alias("spread")))
+    common = classes.agg(F.max(F.struct("prior", (-F.col("category_id")).alias("neg_id"))).alias("c"))
+    usual, prior = (common.select(f"c.{c}").scalar() for c in ("neg_id", "prior"))
+    return (targets.select(F.col("id").alias("ticket_id")).join(spread, "ticket_id", "left")
+            .select("ticket_id", (-F.coalesce("best.neg_id", usual)).cast("int").alias("category_id"),
+                    F.coalesce(F.lit(1.0) / F.col("spread"), F.exp(prior)).alias("probability")))
 
 
 def suggest_category(tickets: DataFrame, categories: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ Two streaming jobs read command files as they land in a folder:
   folder holding its current copy, so a retried batch is a no-op and an
   untouched table is never copied.  State lives in the tables, not in the
   state store, because a command touches both ticket and user keys and a
-  ticket can reopen at any time.  The source must deliver commands in seq
-  order: a command at or below the last applied seq is quarantined.
+  ticket can reopen at any time.  Commands may arrive out of seq order: one
+  that belongs before the last applied seq rewinds the store to the latest
+  version before it, and everything received since is applied again.  Only
+  a seq already received is dropped.
   After every batch the per-status backlog counts are updated from the
   tickets the batch touched, never by rescanning the store.
 """
@@ -23,7 +25,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -33,9 +35,9 @@ from ticketflow.functions import claims as C
 from ticketflow.operators.common import distinct_tickets
 from ticketflow.operators.replay import apply_commands
 from ticketflow.operators.validation import command_errors
-from ticketflow.sources.tables import Tables, path_exists, read_table, table_path, write_store
+from ticketflow.sources.tables import Tables, path_exists, read_table, table_path, write_store, write_table
 
-COMMIT_SCHEMA = ("batch_id bigint, folder string, last_seq bigint, hw_tickets bigint, "
+COMMIT_SCHEMA = ("batch_id bigint, folder string, first_seq bigint, last_seq bigint, hw_tickets bigint, "
                  "hw_history bigint, hw_comments bigint, tables map<string,string>")
 
 # The tables each kind of accepted command changes.
@@ -126,6 +128,23 @@ def _store_of(spark: SparkSession, folders: dict[str, str]) -> Tables:
     return Tables(**{name: read_table(spark, folders[name], name) for name in S.STORE})
 
 
+def _received(spark: SparkSession, commits: DataFrame | None) -> DataFrame:
+    """The commands that the given batches brought."""
+    paths = [table_path(r["folder"], "commands") for r in commits.select("folder").collect()] if commits is not None else []
+    return spark.read.schema(S.COMMANDS.schema).parquet(*paths) if paths else spark.createDataFrame([], S.COMMANDS.schema)
+
+
+def _version_before(commits: DataFrame, seq: int):
+    """The latest commit that holds every command received so far below some point before ``seq``.
+
+    A commit is out of date once a later batch brought a seq below its last one.
+    """
+    later = Window.orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+    next_first = F.least(F.coalesce(F.min("first_seq").over(later), F.lit(seq)), F.lit(seq))
+    return (commits.withColumn("next_first", next_first).where(F.col("last_seq") < F.col("next_first"))
+            .orderBy(F.col("batch_id").desc()).first())
+
+
 def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame,
                 batch_id: int) -> None:
     """Apply one micro-batch of commands on top of the last committed store version."""
@@ -133,16 +152,22 @@ def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame,
     if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count():
         return
     last = latest_commit(spark, root)
+    out = f"{root}/versions/{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+    if last is not None and last["last_seq"] is not None:
+        behind = batch.where(F.col("seq") <= last["last_seq"])
+        batch = batch.where(F.col("seq") > last["last_seq"]).unionByName(
+            behind.join(_received(spark, commits).select("seq"), "seq", "left_anti").select(*batch.columns))
+    fresh = write_table(batch.select(*S.COMMANDS.columns), out, "commands")
+    first_seq = fresh.agg(F.min("seq")).first()[0]
+    if last is not None and first_seq is not None and first_seq <= (last["last_seq"] or -1):
+        last = _version_before(commits, first_seq)
+        since = commits if last is None else commits.where(F.col("batch_id") > last["batch_id"])
+        fresh = fresh.unionByName(_received(spark, since))
     folders = _folders(last, snapshot)
-    last_seq = last["last_seq"] if last and last["last_seq"] is not None else None
+    last_seq = last["last_seq"] if last else None
     hw = {"tickets": last["hw_tickets"], "history": last["hw_history"],
           "comments": last["hw_comments"]} if last else None
 
-    out = f"{root}/versions/{batch_id:09d}-{uuid.uuid4().hex[:12]}"
-    late = batch.where(F.col("seq") <= F.lit(last_seq)) if last_seq is not None else batch.limit(0)
-    fresh = batch.where(F.col("seq") > F.lit(last_seq)) if last_seq is not None else batch
-    late.write.mode("errorifexists").parquet(table_path(out, "late_commands"))
-
     store = _store_of(spark, folders)
     applied = apply_commands(store, fresh, hw)
     applied.outcomes.write.mode("errorifexists").parquet(table_path(out, "outcomes"))
@@ -183,7 +208,7 @@ def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame,
         return max(present) if present else None
 
     prev = (last["hw_tickets"], last["hw_history"], last["hw_comments"]) if last else (None,) * 3
-    record = (batch_id, out, top(last_seq, fresh.agg(F.max("seq")).first()[0]),
+    record = (batch_id, out, first_seq, top(last_seq, fresh.agg(F.max("seq")).first()[0]),
               top(prev[0], store.tickets.agg(F.max("id")).first()[0],
                   applied.created.agg(F.max("id")).first()[0]),
               top(prev[1], store.history.agg(F.max("id")).first()[0],
