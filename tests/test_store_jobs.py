@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ticketflow import schemas as S
-from ticketflow.plans import checks
+from ticketflow.plans import changes, checks
 from ticketflow.sources.tables import read_table
 
 
@@ -95,3 +97,11 @@ def test_single_ticket_read_filters_at_the_scan(spark, sf01, capsys):
     assert "EqualTo(ticket_id,100)" in plan
     assert df.where("outcome = 'ok'").count() == read_table(spark, sf01, "history").where(
         "ticket_id = 100").count()
+
+
+@pytest.mark.parametrize("job, table", [(changes.command_outcomes, "outcomes"), (changes.append_history, "audit"),
+                                        (changes.sync_users, "synced_users")])
+def test_single_result_jobs_write_only_their_result(spark, sf001, job, table):
+    target = _new_folder()
+    assert job(spark, sf001, target=target).count() > 0
+    assert os.listdir(target) == [f"{table}.parquet"]

@@ -83,6 +83,7 @@ def test_stream_validation_is_exactly_once(spark, odd):
     first.awaitTermination()
     streaming.start_validation(spark, landing, target, max_files_per_trigger=1).awaitTermination()
     streaming.start_validation(spark, landing, target).awaitTermination()
+    assert list(pathlib.Path(target, "_checkpoint/state").rglob("*.zip")), "state is not kept in RocksDB"
     got = streaming.quarantined(spark, target)
     assert got.count() == got.select("seq").distinct().count()
     batch = streaming.route_commands(commands.dropDuplicates(["seq"])) \

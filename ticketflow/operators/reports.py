@@ -49,15 +49,14 @@ def ticket_state_as_of(history: DataFrame, tickets: DataFrame, as_of: Column) ->
     Tickets created after ``as_of`` are left out; a ticket with no status
     change by then is still in its initial status.
     """
-    h = (history.where((F.col("changed_at") <= as_of)
-                       & F.col("action").isin(CREATED, STATUS_CHANGED))
-         .join(existing_ids(tickets), "ticket_id", "left_semi"))
+    h = history.where((F.col("changed_at") <= as_of) & F.col("action").isin(CREATED, STATUS_CHANGED))
     is_change = F.col("action") == STATUS_CHANGED
     per = h.groupBy("ticket_id").agg(
         F.min(F.when(F.col("action") == CREATED, F.col("changed_at"))).alias("created"),
         F.max_by(F.struct(F.col("new_value").alias("v"), F.col("changed_at").alias("t")),
                  F.when(is_change, F.struct("changed_at", "id"))).alias("last"))
     return (per.where(F.col("created").isNotNull())
+            .join(existing_ids(tickets), "ticket_id", "left_semi")
             .select("ticket_id",
                     F.when(F.col("last").isNotNull(), F.col("last.v"))
                     .otherwise(F.lit(INITIAL_STATUS_NAME)).alias("status_name"),
@@ -101,8 +100,8 @@ def audit_consistency_check(tickets: DataFrame, statuses: DataFrame, history: Da
 def top_commented_tickets(tickets: DataFrame, comments: DataFrame, k: int = 20) -> DataFrame:
     """The k existing tickets with the most distinct comments (ties: smaller id first)."""
     counts = (distinct_by(comments.select("id", "ticket_id"), "id")
-              .join(existing_ids(tickets), "ticket_id", "left_semi")
-              .groupBy("ticket_id").agg(F.count(F.lit(1)).alias("comments")))
+              .groupBy("ticket_id").agg(F.count(F.lit(1)).alias("comments"))
+              .join(existing_ids(tickets), "ticket_id", "left_semi"))
     order = [F.col("comments").desc(), F.col("ticket_id").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -110,14 +109,18 @@ def top_commented_tickets(tickets: DataFrame, comments: DataFrame, k: int = 20)
 
 
 def first_response_times(tickets: DataFrame, comments: DataFrame) -> DataFrame:
-    """Time from ticket creation to the first comment by someone other than the reporter."""
+    """Time from ticket creation to the first comment by someone other than the reporter.
+
+    Each person's first comment on a ticket is found before the join, so a
+    busy ticket meets its reporter with one row per person.
+    """
     t = distinct_tickets(tickets.select("id", "reporter_id", "created_at")).select(
         F.col("id").alias("ticket_id"), "reporter_id", F.col("created_at").alias("opened_at"))
-    replies = (comments.select("ticket_id", "id", "user_id", "created_at")
-               .join(t, "ticket_id")
-               .where(F.col("user_id") != F.col("reporter_id")))
+    per_person = comments.groupBy("ticket_id", "user_id").agg(
+        F.min(F.struct("created_at", "id")).alias("c"))
+    replies = per_person.join(t, "ticket_id").where(F.col("user_id") != F.col("reporter_id"))
     first = replies.groupBy("ticket_id").agg(
-        F.min(F.struct("created_at", "id", "user_id", "opened_at")).alias("f"))
+        F.min(F.struct("c.created_at", "c.id", "user_id", "opened_at")).alias("f"))
     micros = F.unix_micros("f.created_at") - F.unix_micros("f.opened_at")
     return first.select("ticket_id", F.col("f.user_id").alias("responder_id"),
                         F.col("f.created_at").alias("first_response_at"),
@@ -171,7 +174,7 @@ def reopened_tickets(history: DataFrame, statuses: DataFrame, tickets: DataFrame
     open_names = statuses.where(~F.col("code").isin(*CLOSED_CODES)).select(F.col("name").alias("new_value"))
     moves = (history.where(F.col("action") == STATUS_CHANGED)
              .join(names.distinct(), "old_value", "left_semi")
-             .join(open_names.distinct(), "new_value", "left_semi")
-             .join(existing_ids(tickets), "ticket_id", "left_semi"))
-    return moves.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("reopenings"),
-                                          F.max("changed_at").alias("last_reopened_at"))
+             .join(open_names.distinct(), "new_value", "left_semi"))
+    return (moves.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("reopenings"),
+                                           F.max("changed_at").alias("last_reopened_at"))
+            .join(existing_ids(tickets), "ticket_id", "left_semi"))

@@ -26,12 +26,11 @@ def _store(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
 def validate_commands(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Label every command with the request rules it breaks; quarantine the invalid ones."""
     commands = read_table(spark, folder, "commands")
-    result = validation.validate_commands(commands)
     out = target or new_output_folder(spark, "validate_commands")
-    bad = result.where(~F.col("valid")).select("seq", "errors")
-    (distinct_by(commands, "seq").join(bad, "seq")
-     .write.mode("errorifexists").parquet(table_path(out, "quarantine")))
-    return result
+    bad = (distinct_by(commands, "seq").withColumn("errors", validation.command_errors())
+           .where(F.size("errors") > 0))
+    bad.write.mode("errorifexists").parquet(table_path(out, "quarantine"))
+    return validation.validate_commands(commands)
 
 
 def validate_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,8 +91,7 @@ def export_ticket_documents(spark: SparkSession, folder: str, target: str | None
     names = ("tickets", "statuses", "priorities", "categories", "locations", "users",
              "history", "comments")
     docs = documents.ticket_documents(*_t(spark, folder, *names))
-    out = table_path(target or new_output_folder(spark, "export_ticket_documents"), "documents")
-    out = out.replace(".parquet", ".json")
+    out = f"{(target or new_output_folder(spark, 'export_ticket_documents')).rstrip('/')}/documents.json"
     (docs.write.mode("errorifexists").option("ignoreNullFields", "false")
      .option("timestampFormat", JSON_TIMESTAMP).json(out))
     return spark.read.schema(docs.schema).option("timestampFormat", JSON_TIMESTAMP).json(out)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketflow import schemas as S
 from ticketflow.sources import seeds as seed_rows
-from ticketflow.sources.tables import read_table, table_path
+from ticketflow.sources.tables import new_output_folder, read_table, table_path, write_table
 
 # References checked on ingest: (table, column) -> referenced table (by its id).
 REFERENCES = {
@@ -71,11 +71,14 @@ def ingest_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Read, de-duplicate and check every table; write clean tables and a quarantine.
 
     Returns per table: rows_read, rows_kept and rows_quarantined, counted from
-    the written output.
+    the written output.  Labelled rows are written once to the shared
+    checkpoint folder, so both halves of a table come from the same rows even
+    when an executor is lost.
     """
+    staging = new_output_folder(spark, "labelled_rows")
     raw = {name: read_table(spark, source, name) for name in S.ALL}
     for name, df in raw.items():
-        labelled = label_rows(name, df, raw).persist()
+        labelled = write_table(label_rows(name, df, raw), staging, name)
         (labelled.where(F.size("_rules") == 0).drop("_rules")
          .write.mode("errorifexists").parquet(table_path(target, name)))
         key = S.ALL[name].key
@@ -84,7 +87,6 @@ def ingest_snapshot(spark: SparkSession, source: str, target: str) -> DataFrame:
             F.col("_rules").alias("rules"),
             F.to_json(F.struct(*S.ALL[name].columns)).alias("row"))
         bad.write.mode("append").parquet(table_path(target, QUARANTINE))
-        labelled.unpersist()
 
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(table_path(target, QUARANTINE))
     q_counts = quarantine.groupBy("table").agg(F.count(F.lit(1)).alias("rows_quarantined"))

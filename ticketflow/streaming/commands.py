@@ -75,17 +75,31 @@ def route_commands(commands: DataFrame) -> DataFrame:
                         .otherwise(F.lit("passed"))))
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_validation(spark: SparkSession, source: str, target: str,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Route streamed commands to ``target/routed`` (partitioned by route), exactly once."""
+    """Route streamed commands to ``target/routed`` (partitioned by route), exactly once.
+
+    Every seq ever received is remembered, so the state is kept in RocksDB,
+    on disk, rather than in executor memory.
+    """
     stream = read_command_stream(spark, source, max_files_per_trigger).dropDuplicates(["seq"])
     writer = (route_commands(stream).writeStream.format("parquet")
               .option("path", f"{target}/routed")
               .option("checkpointLocation", f"{target}/_checkpoint")
               .partitionBy("route"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # A query copies the session's settings when it starts.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def quarantined(spark: SparkSession, target: str) -> DataFrame:
