@@ -159,11 +159,6 @@ def newest_first() -> list[Column]:
     return [F.col("created_at").desc(), F.col("id").desc()]
 
 
-def ordered_ids(items: Column, sort_fields: Sequence[tuple[str, bool]], value: str) -> Column:
-    """Sort an array of structs by fields and keep one field of each element."""
-    return F.transform(sort_structs(items, sort_fields), lambda x: x[value])
-
-
 def _slice_count(rows: str, rows_per_slice: int, at_least: int) -> Column:
     """Slices for a hot group: enough for about ``rows_per_slice`` rows each, at least ``at_least``."""
     return F.greatest(F.lit(at_least).cast("long"),
