@@ -66,9 +66,8 @@ def ticket_history(tickets: DataFrame, history: DataFrame, users: DataFrame,
     """
     decided = access_outcomes(requests, tickets)
     ok = decided.where(F.col("outcome") == "ok").select("ticket_id", "outcome")
-    rows = (history.join(ok, "ticket_id")
+    rows = (number_within(history.join(ok, "ticket_id"), "ticket_id", HISTORY_ORDER)
             .join(person(users, "user_id", "user"), "user_id", "left"))
-    rows = number_within(rows, "ticket_id", HISTORY_ORDER)
     cols = [("position", "int"), ("id", "bigint"), ("action", "string"),
             ("description", "string"), ("user_id", "string"), ("user_name", "string"),
             ("user_email", "string"), ("old_value", "string"), ("new_value", "string"),
@@ -89,9 +88,9 @@ def ticket_comments(tickets: DataFrame, comments: DataFrame, users: DataFrame,
         "ticket_id", "outcome",
         (F.coalesce(F.col("include_internal"), F.lit(False)) & F.col("is_admin")).alias("_internal"))
     rows = (distinct_by(comments, "id").join(ok, "ticket_id")
-            .where(~F.col("is_internal") | F.col("_internal"))
+            .where(~F.col("is_internal") | F.col("_internal")))
+    rows = (number_within(rows, "ticket_id", COMMENT_ORDER)
             .join(person(users, "user_id", "user"), "user_id", "left"))
-    rows = number_within(rows, "ticket_id", COMMENT_ORDER)
     cols = [("position", "int"), ("id", "bigint"), ("user_id", "string"), ("user_name", "string"),
             ("user_email", "string"), ("content", "string"), ("is_internal", "boolean"),
             ("created_at", "timestamp")]
@@ -223,19 +222,18 @@ def ticket_documents(tickets: DataFrame, statuses: DataFrame, priorities: DataFr
 
 def audit_trail(history: DataFrame, tickets: DataFrame, users: DataFrame) -> DataFrame:
     """Every existing ticket's audit trail with authors, numbered newest first per ticket."""
-    rows = (history.join(existing_ids(tickets), "ticket_id", "left_semi")
+    rows = history.join(existing_ids(tickets), "ticket_id", "left_semi")
+    rows = (number_within(rows, "ticket_id", HISTORY_ORDER)
             .join(person(users, "user_id", "user"), "user_id", "left"))
-    rows = number_within(rows, "ticket_id", HISTORY_ORDER)
     return rows.select("ticket_id", "position", "id", "action", "description", "user_id",
                        "user_name", "user_email", "old_value", "new_value", "changed_at")
 
 
 def ticket_attachments(tickets: DataFrame, attachments: DataFrame, users: DataFrame) -> DataFrame:
     """Each existing ticket's file metadata with uploader; the storage path is never returned."""
-    rows = (attachments.drop("storage_path")
-            .join(existing_ids(tickets), "ticket_id", "left_semi")
+    rows = attachments.drop("storage_path").join(existing_ids(tickets), "ticket_id", "left_semi")
+    rows = (number_within(rows, "ticket_id", COMMENT_ORDER)
             .join(person(users, "user_id", "user"), "user_id", "left"))
-    rows = number_within(rows, "ticket_id", COMMENT_ORDER)
     return rows.select("ticket_id", "position", "id", "file_name", "mime_type", "size_bytes",
                        "user_id", "user_name", "user_email", "created_at")
 
