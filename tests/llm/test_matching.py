@@ -103,20 +103,40 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert near_duplicates.drop_near_duplicates(no_docs).count() == 0
 
 
-def test_repeats_equal_a_search_for_every_string(spark, odd_rows, no_docs):
-    passage = prose(300, 60)
-    rows = odd_rows + [(60, f"é{passage}a", "en", "s0"), (61, f"x {passage}b {passage}", "en", "s0"),
-                       (62, "ab" * 400, "en", "s0"), (63, passage[:199], "en", "s0"), (64, passage[3:203], "en", "s0")]
+def without_repeats(rows):
+    """What is left of each text, by looking up every string of 200 bytes."""
     texts = [(r[1] or "").encode() for r in rows]
     seen = Counter(t[k:k + 200] for t in texts for k in range(len(t) - 199))
-    expected = []
     for row, text in zip(rows, texts):
         gone = np.zeros(len(text), dtype=bool)
         for k in range(len(text) - 199):
             if seen[text[k:k + 200]] > 1:
                 gone[k:k + 200] = True
         kept = bytes(b for b, g in zip(text, gone) if not g)
-        expected.append((str(row[0]), len(text), int(gone.sum()), len(decontamination.runs(gone)), kept))
-    found = repeats.remove_repeats(table(spark, rows)).collect()
-    assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == sorted(expected)
+        yield str(row[0]), len(text), int(gone.sum()), len(decontamination.runs(gone)), kept
+
+
+def repeats_of(df):
+    return sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in df.collect())
+
+
+def test_repeats_equal_a_search_for_every_string(spark, odd_rows, no_docs):
+    passage = prose(300, 60)
+    rows = odd_rows + [(60, f"é{passage}a", "en", "s0"), (61, f"x {passage}b {passage}", "en", "s0"),
+                       (62, "ab" * 400, "en", "s0"), (63, passage[:199], "en", "s0"), (64, passage[3:203], "en", "s0")]
+    assert repeats_of(repeats.remove_repeats(table(spark, rows))) == sorted(without_repeats(rows))
     assert repeats.remove_repeats(no_docs).count() == 0
+
+
+def test_a_passage_in_most_documents_is_found_in_all_of_them(spark):
+    passage, other = prose(301, 90), prose(302, 70)
+    rows = [(k, f"{prose(k, k % 40)}{passage[k % 7:]}{prose(900 + k, k % 5)}" if k % 3 else f"{other}{passage[:150 + k]}", "en", "s0")
+            for k in range(150)]
+    assert repeats_of(repeats.remove_repeats(table(spark, rows).repartition(5))) == sorted(without_repeats(rows))
+
+
+def test_places_with_equal_surroundings_meet_once_for_each_task():
+    values = np.array([5, 3, 5, 5, 8])
+    seen, later = repeats.copies(values)
+    assert seen.tolist() == [3, 1, 3, 3, 1]
+    assert later.tolist() == [False, False, True, True, False]

@@ -6,6 +6,10 @@ has one.  Spark sorts the suffixes of each anchor on disk where memory is
 short.  The order of the suffixes one byte to the left is then induced from it,
 byte by byte, and with it the common prefixes of neighbours, which tell whether
 a passage that starts there occurs elsewhere.
+
+A passage may stand in a third of all documents.  Places with the same bytes
+around them are therefore settled where they first meet, before the shuffle, and
+one of them goes on to meet the others.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +26,8 @@ from ticketflow.llm.common import ROW_KEY, row_key, save, stored, whole_groups
 
 LENGTH = 200
 CHUNK = 1 << 21
+#: Places that a task compares with each other before it passes them on, about 500 bytes each.
+HELD_PLACES = 100_000
 PLACE = np.uint64((1 << 24) - 1)
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_CODES = np.random.default_rng(7).integers(0, 2 ** 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,6 +122,35 @@ def matrix(column: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]
     return np.frombuffer(joined, dtype=np.uint8).reshape(-1, width), np.fromiter(map(len, values), dtype=np.int64, count=len(values))
 
 
+def copies(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each value occurs, and whether it is equal to an earlier one."""
+    _, first, row, seen = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+    later = np.ones(len(values), dtype=bool)
+    later[first] = False
+    return seen[row], later
+
+
+def own_key(*place: np.ndarray) -> np.ndarray:
+    """A number for each place (file, row, position) that no other place shares."""
+    key = np.zeros(len(place[0]), dtype=np.uint64)
+    for part in place:
+        key = (key ^ part.astype(np.uint64)) * np.uint64(FACTOR)
+        key ^= key >> np.uint64(32)
+    return key.view(np.int64)
+
+
+def larger_batches(batches: Iterator[pa.RecordBatch], rows: int = HELD_PLACES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``rows``, but for the last."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Row key and ``spans`` (start, end) of bytes in a string of ``length`` bytes that occurs elsewhere.
 
@@ -128,23 +164,51 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [anchors(t, length) for t in batch.column(2).to_pylist()]
-            row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-            at, hashes, first, last = (pa.array(np.concatenate(c)) for c in zip(*found))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                                              at, hashes, first, last], names=[*ROW_KEY, "at", "hash", "first", "last"])
+            row = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
+            file, row = (batch.column(k).take(row).to_numpy() for k in (0, 1))
+            at, hashes, first, last = (np.concatenate(c) for c in zip(*found))
+            seen, later = copies(hashes)
+            key = np.where(later, own_key(file, row, at), hashes)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (file, row, at, hashes, at - first, last - at, key, seen))],
+                                             names=[*ROW_KEY, "at", "hash", "left", "right", "key", "seen"])
 
     places = docs.where(F.octet_length("text") >= length).select(*row_key(), text).mapInArrow(
-        find, "__file long, __row long, at long, hash long, first long, last long")
-    places = places.withColumn("seen", F.count("*").over(Window.partitionBy("hash"))).where("seen > 1")
-    places = places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("at", "hash", "first", "last")).alias("places"))
+        find, "__file long, __row long, at long, hash long, left long, right long, key long, seen long")
+    places = places.withColumn("seen", F.sum("seen").over(Window.partitionBy("key"))).where("seen > 1")
+    # Sorted, so that a task that runs again settles the same places.
+    places = places.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("at", "hash", "left", "right"))).alias("places"))
     # The bytes around each anchor that its own windows need.
     around = docs.select(*row_key(), text).join(places, ROW_KEY).select(*ROW_KEY, "text", F.explode("places").alias("p")).select(
-        *ROW_KEY, "p.at", "p.hash", F.expr("substring(text, int(p.first) + 1, int(p.at - p.first))").alias("before"),
-        F.expr(f"substring(text, int(p.at) + {size + 1}, int(p.last - p.at) + {need})").alias("after"))
+        *ROW_KEY, "p.at", "p.hash", F.expr("substring(text, int(p.at - p.left) + 1, int(p.left))").alias("before"),
+        F.expr(f"substring(text, int(p.at) + {size + 1}, int(p.right) + {need})").alias("after"))
+
+    columns = [*ROW_KEY, "key", "at", "before", "after", "end"]
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal places as finished spans (at, end), and the first of them with its bytes."""
+        for batch in larger_batches(batches):
+            file, row, at, hashes = (batch.column(k).to_numpy() for k in range(4))
+            before, after = batch.column(4), batch.column(5)
+            numbers: dict[tuple, int] = {}
+            seen, later = copies(np.array([numbers.setdefault(around, len(numbers)) for around in zip(
+                hashes.tolist(), before.to_pylist(), after.to_pylist())], dtype=np.int64))
+            open_, done = np.flatnonzero(~later), np.flatnonzero(seen > 1)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[open_]) for c in (file, row, hashes, at)), before.take(pa.array(open_)),
+                                              after.take(pa.array(open_)), pa.nulls(len(open_), pa.int64())], names=columns)
+            start = at - pa.compute.binary_length(before).to_numpy()
+            end = at + pa.compute.binary_length(after).to_numpy() + size
+            none = pa.nulls(len(done), pa.binary())
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[done]) for c in (file, row, own_key(file, row, at), start)), none, none,
+                                              pa.array(end[done])], names=columns)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, ["hash"]):
-            hashes, at = rows["hash"].to_numpy(), rows["at"].to_numpy()
+        for rows in whole_groups(batches, ["key"]):
+            done = rows["end"].is_valid()
+            yield from rows.filter(done).select([*ROW_KEY, "at", "end"]).rename_columns([*ROW_KEY, "start", "end"]).to_batches()
+            rows = rows.filter(pa.compute.invert(done))
+            if not rows.num_rows:
+                continue
+            hashes, at = rows["key"].to_numpy(), rows["at"].to_numpy()
             before, n_before = matrix(pa.chunked_array([pa.array([b[::-1] for b in rows["before"].to_pylist()], pa.binary())]), need)
             after, n_after = matrix(rows["after"], need)
             groups = np.append(0, np.cumsum(hashes[1:] != hashes[:-1]))
@@ -154,7 +218,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                               "start": (at - most)[hit], "end": (at - fewest + length)[hit]})
             yield from found.to_batches()
 
-    spans = around.repartition("hash").sortWithinPartitions("hash", "after").mapInArrow(
+    met = around.mapInArrow(settle, "__file long, __row long, key long, at long, before binary, after binary, end long")
+    spans = met.repartition("key").sortWithinPartitions("key", "after").mapInArrow(
         match, "__file long, __row long, start long, end long")
     return spans.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
