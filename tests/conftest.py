@@ -25,6 +25,14 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Small tables are cut into several ranges, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(data_root(), "sf0.001")

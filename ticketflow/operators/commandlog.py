@@ -2,8 +2,8 @@
 
 The log is totally ordered by ``seq``.  Anything that needs "all commands
 before this one" is computed without a global single-partition window:
-the log is cut into contiguous seq ranges, each range runs its own window,
-and a table with one row per range carries the prefix across borders.
+the log is cut into ranges of about equal size, each range runs its own
+window, and one row per range carries the prefix across borders.
 """
 
 from __future__ import annotations
@@ -12,31 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow import schemas as S
-from ticketflow.operators.common import distinct_by, seq_ranges
+from ticketflow.operators.common import carry_over, distinct_by, even_ranges
 
 
-def prior_max(df: DataFrame, order: str, value: str, name: str,
-              slices: int | None = None) -> DataFrame:
+def prior_max(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Add ``name`` = max(value) over all rows with a smaller ``order`` (null for the first).
 
-    ``order`` must be a unique integer.  Rows fall into equal-width ranges of
-    ``order`` (from its exact min and max; at least ``slices`` of them, and
-    enough for a bounded number of rows each); each range runs its own window,
-    and the per-range maxima -- one row per range, broadcast back -- carry the
-    prefix across range borders.
+    ``order`` must be unique.
     """
-    lo, hi, parts = seq_ranges(df, order, slices)
-    width = (hi - lo + F.lit(1)).cast("double") / parts
-    sliced = df.withColumn("_slice", F.floor((F.col(order) - lo) / width).cast("int"))
+    laid = even_ranges(df, F.col(order))
     within = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_local_max", F.max(value).over(within))
-    slice_max = sliced.groupBy("_slice").agg(F.max(value).alias("_m"))
-    carried = slice_max.withColumn(
-        "_carry", F.max("_m").over(Window.orderBy("_slice")
-                                  .rowsBetween(Window.unboundedPreceding, -1))).drop("_m")
-    return (local.join(F.broadcast(carried), "_slice", "left")
-            .withColumn(name, F.greatest("_local_max", "_carry"))
-            .drop("_slice", "_local_max", "_carry"))
+    local = laid.withColumn("_near", F.max(value).over(within))
+    return (carry_over(local, laid, [], {"_far": F.max(value)}, F.max)
+            .withColumn(name, F.greatest("_near", "_far")).drop("_near", "_far"))
 
 
 def late_commands(commands: DataFrame) -> DataFrame:

@@ -2,26 +2,20 @@
 
 The ticket data is skewed: a few reporters file many tickets, a few old
 tickets collect history rows from everywhere and one service-desk account
-writes a large share of the audit trail.  Per-group numbering and per-group
-top-k therefore never rely on a plain ``Window.partitionBy(group)``, which
-would put a hot group into a single task.  Slice keys are always computed
-from the data (never from partition ids), so that every branch of a plan,
-and every retry of a task, assigns a row to the same slice.
+writes a large share of the audit trail.  Per-group numbering and scans
+therefore never rely on a plain ``Window.partitionBy(group)``, which would put a
+hot group into a single task.  They sort the rows into ranges of about equal
+size, work within each range, and carry one summary per range to the next.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group with more rows than this is "hot": per-group scans and numbering
-# cut it into ranges of its ordering column, at least SLICES of them and
-# enough for about HOT_GROUP_ROWS rows each, instead of one task.
-HOT_GROUP_ROWS = 1_000_000
-SLICES = 64
-
+from ticketflow.sources.tables import new_output_folder, write_table
 
 def distinct_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Collapse rows that repeat a key.
@@ -76,50 +70,50 @@ def person(users: DataFrame, id_col: str, prefix: str) -> DataFrame:
                         F.col("email").alias(f"{prefix}_email"))
 
 
-def _as_number(col: Column, dtype: str) -> Column:
-    return F.unix_micros(col) if dtype == "timestamp" else col.cast("double")
+def even_ranges(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` written to the shared folder in ranges of ``order``, numbered by ``_slice``.
+
+    Ranges hold about equally many rows however the values bunch up.  As they
+    are written once, every branch of a plan and every retried task sees the
+    same ones.
+    """
+    laid = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
+    return write_table(laid, new_output_folder(df.sparkSession, "ranges"), "rows")
+
+
+def carry_over(local: DataFrame, laid: DataFrame, group: Sequence[str], summary: dict[str, Column],
+               combine: Callable[[str], Column]) -> DataFrame:
+    """Add to ``local`` what the earlier ranges of each group hold; null if there are none.
+
+    ``summary`` aggregates one range of a group, ``combine`` the summaries of
+    all earlier ones.  Only a range's first group can have begun before it, so
+    at most one row per range is broadcast.
+    """
+    earlier = (Window.partitionBy(*(group or [F.lit(0)])).orderBy("_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    parts = laid.groupBy(*group, "_slice").agg(*[c.alias(name) for name, c in summary.items()])
+    carried = parts.select(F.col("_slice").alias("_at"), *[F.col(g).alias(f"_of_{g}") for g in group],
+                           *[combine(name).over(earlier).alias(name) for name in summary],
+                           F.count(F.lit(1)).over(earlier).alias("_begun")).where("_begun > 0")
+    same = F.col("_slice") == F.col("_at")
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    return (local.join(F.broadcast(carried), same, "left")
+            .drop("_slice", "_at", "_begun", *[f"_of_{g}" for g in group]))
 
 
 def number_within(df: DataFrame, group: str, order: Sequence[tuple[str, bool]],
-                  name: str = "position", rows_per_slice: int | None = None,
-                  slices: int | None = None) -> DataFrame:
+                  name: str = "position") -> DataFrame:
     """Add ``row_number() over (partition by group order by order)`` without a hot task.
 
-    ``order`` lists ``(column, descending)`` pairs that order a group's rows
-    totally; the first must be numeric or a timestamp.  Groups holding more
-    than ``rows_per_slice`` rows are cut into ``slices`` equal-width ranges of
-    that first column (from the group's exact min and max, so every plan
-    branch cuts alike); each (group, slice) numbers its rows with a window,
-    and slice offsets come from a small per-(group, slice) count table.
-    Exact, and a hot group is spread over many tasks.
+    ``order`` lists ``(column, descending)`` pairs that order a group's rows totally.
     """
-    rows_per_slice = rows_per_slice or HOT_GROUP_ROWS
-    slices = slices or SLICES
-    first, first_desc = order[0]
-    dtype = dict(df.dtypes)[first]
-    key = _as_number(F.col(first), dtype)
-    stats = (df.groupBy(group)
-             .agg(F.count(F.lit(1)).alias("_rows"), F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-             .where(F.col("_rows") > rows_per_slice)
-             .select(group, "_lo", "_hi", _slice_count("_rows", rows_per_slice, slices)))
-    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
-    rel = (key - F.col("_lo")).cast("double") / span
-    slice_ = F.coalesce(
-        F.floor((F.lit(1.0) - rel if first_desc else rel) * F.col("_k")).cast("int"), F.lit(0))
     sorted_by = [F.col(c).desc() if d else F.col(c).asc() for c, d in order]
-    sliced = df.join(stats, group, "left").withColumn("_slice", slice_).drop("_lo", "_hi", "_k")
-    local = sliced.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*sorted_by)))
-    sizes = local.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(
-            Window.partitionBy(group).orderBy("_slice")
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_n")
-    return (local.join(offsets, [group, "_slice"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_slice", "_local", "_offset"))
+    laid = even_ranges(df, F.col(group), *sorted_by)
+    local = laid.withColumn("_local", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*sorted_by)))
+    return (carry_over(local, laid, [group], {"_ahead": F.count(F.lit(1))}, F.sum)
+            .withColumn(name, (F.coalesce("_ahead", F.lit(0)) + F.col("_local")).cast("int"))
+            .drop("_local", "_ahead"))
 
 
 def top_k_within(df: DataFrame, group: str, order: Sequence[Column], k: int, salt_by: str,
@@ -159,84 +153,28 @@ def newest_first() -> list[Column]:
     return [F.col("created_at").desc(), F.col("id").desc()]
 
 
-def _slice_count(rows: str, rows_per_slice: int, at_least: int) -> Column:
-    """Slices for a hot group: enough for about ``rows_per_slice`` rows each, at least ``at_least``."""
-    return F.greatest(F.lit(at_least).cast("long"),
-                      F.ceil(F.col(rows) / F.lit(rows_per_slice)).cast("long")).alias("_k")
-
-
-def _hot_slices(df: DataFrame, group: str, order: str, rows_per_slice: int, slices: int) -> DataFrame:
-    """Add ``_slice``: 0 for ordinary groups, an equal-width range of ``order`` for hot ones."""
-    stats = (df.groupBy(group)
-             .agg(F.count(F.lit(1)).alias("_rows"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-             .where(F.col("_rows") > rows_per_slice)
-             .select(group, "_lo", "_hi", _slice_count("_rows", rows_per_slice, slices)))
-    span = (F.col("_hi") - F.col("_lo")).cast("double") + F.lit(1.0)
-    slice_ = F.coalesce(
-        F.floor((F.col(order) - F.col("_lo")).cast("double") / span * F.col("_k")).cast("int"),
-        F.lit(0))
-    return df.join(stats, group, "left").withColumn("_slice", slice_).drop("_lo", "_hi", "_k")
-
-
-def last_before(df: DataFrame, group: str, order: str, cols: Sequence[str],
-                rows_per_slice: int | None = None, slices: int | None = None) -> DataFrame:
+def last_before(df: DataFrame, group: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Add ``<col>_before``: the last non-null ``col`` among earlier rows of the group.
 
-    ``order`` is a unique integer (a command seq).  This is the running state
-    of a sequential replay: a value set by an earlier command stays until a
-    later one sets it again.  Hot groups are cut into ``slices`` ranges of
-    ``order``; each slice scans with a window and the last value of every
-    earlier slice is carried in from a per-(group, slice) summary.  Wrap a
-    value in a struct when "set to null" must count as a value.
-    """
-    sliced = _hot_slices(df, group, order, rows_per_slice or HOT_GROUP_ROWS, slices or SLICES)
-    w = (Window.partitionBy(group, "_slice").orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    local = sliced.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"_lb_{c}") for c in cols])
-    summary = sliced.groupBy(group, "_slice").agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(f"_sl_{c}") for c in cols])
-    wc = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(group, "_slice",
-                           *[F.last(f"_sl_{c}", ignorenulls=True).over(wc).alias(f"_cy_{c}")
-                             for c in cols])
-    out = local.join(carry, [group, "_slice"])
-    for c in cols:
-        out = out.withColumn(f"{c}_before", F.coalesce(F.col(f"_lb_{c}"), F.col(f"_cy_{c}")))
-    return out.drop("_slice", *[f"_lb_{c}" for c in cols], *[f"_cy_{c}" for c in cols])
-
-
-def seq_ranges(df: DataFrame, order: str, slices: int | None):
-    """Scalar subqueries: min and max of ``order`` and how many equal-width ranges to cut.
-
-    The count is at least ``slices`` (default: the shuffle partitions) and
-    large enough for about HOT_GROUP_ROWS rows per range.
-    """
-    parts = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                    F.count(F.lit(1)).alias("n"))
-    count = bounds.select(F.greatest(F.lit(parts).cast("long"),
-                                     F.ceil(F.col("n") / F.lit(HOT_GROUP_ROWS)).cast("long")))
-    return bounds.select("lo").scalar(), bounds.select("hi").scalar(), count.scalar()
-
-
-def dense_number(df: DataFrame, order: Sequence[str], start: Column, name: str = "id",
-                 slices: int | None = None) -> DataFrame:
-    """Number rows ``start + 1, start + 2, ...`` in ``order`` without a single-task window.
-
-    The first ``order`` column is an integer (a command seq).  Rows fall into
-    equal-width ranges of it; each range numbers its rows locally and adds
-    the row count of all earlier ranges, from a table of at most ``slices``
-    rows that is broadcast back.
+    ``order`` orders a group's rows totally.  This is the running state of a
+    sequential replay: a value set by an earlier command stays until a later
+    one sets it again.  Wrap a value in a struct when "set to null" must count
+    as a value.
     """
-    first = order[0]
-    lo, hi, parts = seq_ranges(df, first, slices)
-    width = (hi - lo + F.lit(1)).cast("double") / parts
-    sliced = df.withColumn("_slice", F.floor((F.col(first) - lo) / width).cast("int"))
-    local = sliced.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_slice").orderBy(*order)))
-    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_slice", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_slice")
-            .withColumn(name, (start + F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop("_slice", "_local", "_off"))
+    laid = even_ranges(df, F.col(group), *map(F.col, order))
+    before = (Window.partitionBy(group, "_slice").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = laid.select("*", *[F.last(c, ignorenulls=True).over(before).alias(f"_near_{c}") for c in cols])
+    last = {f"_far_{c}": F.max_by(c, F.when(F.col(c).isNotNull(), F.struct(*order))) for c in cols}
+    out = carry_over(local, laid, [group], last, lambda name: F.last(name, ignorenulls=True))
+    return out.withColumns({f"{c}_before": F.coalesce(f"_near_{c}", f"_far_{c}") for c in cols}).drop(
+        *[f"_near_{c}" for c in cols], *last)
+
+
+def dense_number(df: DataFrame, order: Sequence[str], start: Column, name: str = "id") -> DataFrame:
+    """Number rows ``start + 1, start + 2, ...`` in ``order`` without a single-task window."""
+    laid = even_ranges(df, *map(F.col, order))
+    local = laid.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    return (carry_over(local, laid, [], {"_ahead": F.count(F.lit(1))}, F.sum)
+            .withColumn(name, (start + F.coalesce("_ahead", F.lit(0)) + F.col("_local")).cast("bigint"))
+            .drop("_local", "_ahead"))

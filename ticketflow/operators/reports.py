@@ -3,7 +3,7 @@
 Aggregations reduce map-side before their shuffle (counts, min/max of
 structs, ``max_by``), so a hot ticket, reporter or category is reduced in
 every task before it meets the others.  Orderings inside one ticket's trail
-use :func:`number_within` instead of a per-ticket window.
+use :func:`last_before` instead of a per-ticket window.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.operators.common import (code_lookup, distinct_by, distinct_tickets, existing_ids,
-                                         number_within)
+                                         last_before)
 
 STATUS_CHANGED = "estado_cambiado"
 CREATED = "creada"
@@ -67,16 +67,15 @@ def status_durations(history: DataFrame) -> DataFrame:
     """Time each ticket spent in each status name, from consecutive status-change rows.
 
     Each status row opens a span that the next one closes; the last span is
-    open and not counted.  Spans are paired by numbering each ticket's rows
-    and joining row n to row n+1, which keeps a hot ticket spread out.
+    open and not counted.
     """
     changes = history.where(F.col("action") == STATUS_CHANGED).select(
-        "ticket_id", "id", "changed_at", F.col("new_value").alias("status_name"))
-    numbered = number_within(changes, "ticket_id", (("changed_at", False), ("id", False)), name="n")
-    nxt = numbered.select("ticket_id", (F.col("n") - 1).alias("n"),
-                          F.col("changed_at").alias("ended_at"))
-    spans = numbered.join(nxt, ["ticket_id", "n"])
-    micros = F.unix_micros("ended_at") - F.unix_micros("changed_at")
+        "ticket_id", "id", "changed_at", F.struct("changed_at", "new_value").alias("span"))
+    spans = (last_before(changes, "ticket_id", ["changed_at", "id"], ["span"])
+             .where(F.col("span_before").isNotNull())
+             .select("ticket_id", F.col("span_before.new_value").alias("status_name"),
+                     F.col("span_before.changed_at").alias("opened_at"), F.col("changed_at").alias("ended_at")))
+    micros = F.unix_micros("ended_at") - F.unix_micros("opened_at")
     return (spans.groupBy("ticket_id", "status_name")
             .agg(F.sum(micros).alias("_us"), F.count(F.lit(1)).alias("spans"))
             .select("ticket_id", "status_name",
