@@ -87,3 +87,15 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
         "a/b/c/y.txt": ("MPL-2.0", "a/b/c/COPYING"), "a/b/c/z.txt": ("Apache-2.0", "a/b/c/z.txt"), "q.txt": (None, None),
         None: (None, None), "ab/x.txt": (None, None)}
     assert licences.scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_creative_commons_notices_outrank_the_licence_of_the_folder(spark):
+    names = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+             "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+    files = [("a/LICENSE", "This work is licensed under the GNU General Public License, version 3.")]
+    for code, name in names.items():
+        files += [(f"a/short/{code}", f"Some words.\nLicensed under CC {code} 4.0."), (f"a/older/{code}", f"This work is licensed under CC {code} 3.0"),
+                  (f"a/long/{code}", f"This work is licensed under a Creative Commons {name} 4.0 International License.\nMore words.")]
+    found = {r.path: (r.licence, r.declared_by) for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found.pop("a/LICENSE") == ("GPL-3.0", "a/LICENSE")
+    assert found == {p: (f"CC-{p.split('/')[2]}-{'3.0' if 'older' in p else '4.0'}", p) for p, _ in files[1:]}

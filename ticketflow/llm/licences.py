@@ -31,12 +31,19 @@ NOTICES = {
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
                 "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License.",
-                  "SPDX-License-Identifier: CC-BY-4.0"],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-                     "SPDX-License-Identifier: CC-BY-SA-4.0"],
-    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0 Universal.", "SPDX-License-Identifier: CC0-1.0"],
+    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0 Universal.", "Licensed under CC0 1.0.",
+                "SPDX-License-Identifier: CC0-1.0"],
 }
+#: Every version counts, as a notice of a missing one would pass for its neighbour.
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+CREATIVE_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic", "1.0": "Generic"}
+NOTICES |= {f"CC-{code}-{version}": [
+    f"This work is licensed under a Creative Commons {name if version == '4.0' else name.replace('Derivatives', 'Derivs')} {version} {scope} License.",
+    f"Licensed under CC {code} {version}.", f"This work is licensed under CC {code} {version}.",
+    f"SPDX-License-Identifier: CC-{code}-{version}"]
+    for code, name in CREATIVE_COMMONS.items() for version, scope in CREATIVE_COMMONS_VERSIONS.items()}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 SIMILAR = 0.7
 TERM = "[a-z0-9]+"
