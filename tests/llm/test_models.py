@@ -61,6 +61,15 @@ def test_rules_count_exactly_and_reject_outliers(spark, odd_rows, no_docs):
     assert rules.judge(no_docs).count() == 0
 
 
+def test_rules_reject_similar_bad_texts_that_are_nearly_half_of_a_source(spark):
+    # Made-up junk: prose with symbols between the words.
+    good = [(i, prose(i, 60 + i % 90), "en", "s0") for i in range(300)]
+    bad = [(i, prose(i, 60 + i % 90).replace(" ", " #$% "), "en", "s0") for i in range(1000, 1200)]
+    found = rules.judge(table(spark, good + bad)).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if r.kept} == {r[0] for r in good}
+
+
 def test_language_model_counts_and_probabilities(spark, odd_rows, no_docs):
     rows = odd_rows + [(i, " ".join(["the", "cat", "sat"] * (i % 7)), "en", "s0") for i in range(500, 600)]
     docs = table(spark, rows)

@@ -2,9 +2,11 @@
 
 Two fixed rules reject short and repetitive texts.  For the rest, every language
 and source has its own normal range: the minimum-covariance-determinant
-estimate, found by keeping the three quarters of the rows nearest to the
-current centre and estimating again.  Rows too far out are rejected.  Each step
-only adds up sums per group, so a group of any size is spread over all tasks.
+estimate, found by keeping the half of the rows nearest to the current centre
+and estimating again until nothing moves.  Medians are the first centre, so that
+bad texts cannot pass for normal while they are a minority.  Rows too far out are
+rejected.  Each step only adds up sums per group, so a group of any size is
+spread over all tasks.
 """
 
 from __future__ import annotations
@@ -24,10 +26,15 @@ SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 50
 #: Squared distance beyond which a text is an outlier.
 CUTOFF = 50.0
-CORE = 0.75
-STEPS = 3
-#: With five dimensions, the nearest three quarters of normal rows understate the covariance by this factor.
-CORE_SCALE = 1.41
+CORE = 0.5
+#: With five dimensions, the nearest half of normal rows understates the covariance by this factor.
+CORE_SCALE = 1.91
+#: A normal range is stable once its centre (in standard deviations) and its spreads (as ratios) move no further.
+STABLE = 0.02
+#: Steps that end the search where ranges still swing between rows at the edge of the core.
+MOST_STEPS = 30
+#: Points at which each value's distribution is read for the first range.
+GRID = 40
 #: Each group also counts so many rows of the whole corpus, so that small groups have a spread.
 SHARED_ROWS = 25.0
 #: Differences this small (standard deviation) are never unusual.
@@ -78,6 +85,28 @@ def text_counts(docs: DataFrame, keep: dict[str, Column]) -> DataFrame:
     return rows.mapInArrow(add, schema)
 
 
+def first_ranges(core: DataFrame, group: list[Column]) -> DataFrame:
+    """Medians and median deviations of each group, in the form of :func:`normal_ranges`."""
+    points = core.groupBy(*group).agg(*[
+        F.percentile_approx(f"x{i}", [k / GRID for k in range(GRID + 1)], 1000).alias(f"q{i}") for i in DIMS])
+    median = [F.col(f"q{i}")[GRID // 2] for i in DIMS]
+    off = [F.sort_array(F.transform(f"q{i}", lambda q, m=median[i]: F.abs(q - m)))[GRID // 2] for i in DIMS]
+    inverse = [1 / (F.pow(1.4826 * off[i], 2) + float(LEAST_SPREAD[i] ** 2)) if i == j else F.lit(0.0) for i in DIMS for j in DIMS]
+    return points.select("g0", "g1", F.array(*median).alias("centre"), F.array(*inverse).alias("inverse"))
+
+
+def moved(ranges: DataFrame, before: DataFrame) -> bool:
+    """Whether any group's normal range differs from the one before by more than :data:`STABLE`."""
+    old = before.select(*[F.col(c).alias(f"old_{c}") for c in before.columns])
+    same = F.col("g0").eqNullSafe(F.col("old_g0")) & F.col("g1").eqNullSafe(F.col("old_g1"))
+    far = F.lit(False)
+    for i in DIMS:
+        now, was = F.col("inverse")[i * len(DIMS) + i], F.col("old_inverse")[i * len(DIMS) + i]
+        far = (far | (F.abs(F.col("centre")[i] - F.col("old_centre")[i]) * F.sqrt(now) > STABLE)
+               | (F.abs(F.log(now / was)) > 2 * STABLE))
+    return not ranges.join(old, same).where(far).isEmpty()
+
+
 def normal_ranges(moments: DataFrame, scale: float) -> DataFrame:
     """Centre and inverse covariance of each group from its sums: group columns, centre, inverse."""
     pairs = [(i, j) for i in DIMS for j in DIMS if i <= j]
@@ -123,13 +152,15 @@ def judge(docs: DataFrame, keep: dict[str, Column] | None = None, cutoff: float
     sums = [F.count("*").cast("double").alias("n"), *[F.sum(f"x{i}").alias(f"s{i}") for i in DIMS],
             *[F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}{j}") for i in DIMS for j in DIMS if i <= j]]
     group = [F.col(c).alias(f"g{i}") for i, c in enumerate(GROUP)]
-    ranges = normal_ranges(save(core.groupBy(*group).agg(*sums), "moments"), 1.0)
-    for _ in range(STEPS):
+    ranges = save(first_ranges(core, group), "ranges")
+    for _ in range(MOST_STEPS):
         near = distances(core, ranges)
         edge = near.groupBy(*group).agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
         same = F.col(GROUP[0]).eqNullSafe(F.col("g0")) & F.col(GROUP[1]).eqNullSafe(F.col("g1"))
         inner = near.join(edge, same).where("distance <= edge").drop("g0", "g1")
-        ranges = normal_ranges(save(inner.groupBy(*group).agg(*sums), "moments"), CORE_SCALE)
+        before, ranges = ranges, save(normal_ranges(save(inner.groupBy(*group).agg(*sums), "moments"), CORE_SCALE), "ranges")
+        if not moved(ranges, before):
+            break
     least = F.array(*[F.lit(0.0) for _ in DIMS])
     groups = rows.select(*group).distinct()
     same = F.col("g0").eqNullSafe(F.col("h0")) & F.col("g1").eqNullSafe(F.col("h1"))
