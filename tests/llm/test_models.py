@@ -108,3 +108,19 @@ def test_creative_commons_notices_outrank_the_licence_of_the_folder(spark):
     found = {r.path: (r.licence, r.declared_by) for r in licences.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found.pop("a/LICENSE") == ("GPL-3.0", "a/LICENSE")
     assert found == {p: (f"CC-{p.split('/')[2]}-{'3.0' if 'older' in p else '4.0'}", p) for p, _ in files[1:]}
+
+
+def test_licences_are_found_in_headers_and_licence_files(spark):
+    # Made-up files with the standard wordings.
+    header = ("# Copyright (C) 2020 A. Writer\n#\n# This program is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n"
+              "# (at your option) any later version.\n#\nsome words")
+    files = {"a/x.py": (header.format(3), "GPL-3.0"), "a/y.py": (header.format(2), "GPL-2.0"),
+             "b/LICENSE": ("   GNU GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n Copyright (C) 2007", "GPL-3.0"),
+             "c/LICENSE": ("\n    Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/", "Apache-2.0"),
+             "d/LICENSE": ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions", "MPL-2.0"),
+             "e/x.txt": ("Some words.\nReleased under the MIT License. Copyright (c) 2020 A. Writer and others.", "MIT"),
+             "b/x.txt": ("words", "GPL-3.0"), "c/x.txt": ("words", "Apache-2.0"), "d/x.txt": ("words", "MPL-2.0")}
+    rows = [(path, text) for path, (text, _) in files.items()]
+    found = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: licence for path, (_, licence) in files.items()}

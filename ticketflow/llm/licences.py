@@ -1,7 +1,7 @@
 """Licences of files in a tree, from their own notices or from the folders above.
 
-Lines of each file are compared with licence notices by the cosine of their
-TF-IDF vectors.  A file without a notice of its own takes the licence that the
+Lines, sentences and runs of a few lines of each file are compared with licence
+notices by the cosine of their TF-IDF vectors.  A file without a notice of its own takes the licence that the
 nearest folder above it declares in a licence file.
 """
 
@@ -20,21 +20,27 @@ from ticketflow.llm.common import save
 NOTICES = {
     "MIT": ["Released under the MIT License.", "SPDX-License-Identifier: MIT",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.",
-                 "SPDX-License-Identifier: LGPL-3.0-or-later"],
-    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.",
-                 "SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
+                   "Apache License Version 2.0, January 2004",
+                   'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-                "SPDX-License-Identifier: MPL-2.0"],
-    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0 Universal.", "Licensed under CC0 1.0.",
+                "SPDX-License-Identifier: MPL-2.0", "Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0 Universal.", "Licensed under CC0 1.0.", "CC0 1.0 Universal",
                 "SPDX-License-Identifier: CC0-1.0"],
 }
-#: Every version counts, as a notice of a missing one would pass for its neighbour.
+#: Name, version and date of each GNU licence.  Every version counts, as a notice of a missing one would pass for its neighbour.
+GNU = {"GPL-3.0": ("General", "3", "29 June 2007"), "GPL-2.0": ("General", "2", "June 1991"),
+       "LGPL-3.0": ("Lesser General", "3", "29 June 2007"), "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+       "AGPL-3.0": ("Affero General", "3", "19 November 2007")}
+NOTICES |= {code: [
+    f"This work is licensed under the GNU {name} Public License, version {version}.",
+    f"Licensed under the GNU {name} Public License, version {version}.",
+    f"SPDX-License-Identifier: {code}-or-later", f"GNU {name} Public License Version {version}, {date}",
+    f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} Public License "
+    f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."]
+    for code, (name, version, date) in GNU.items()}
 CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
@@ -42,10 +48,15 @@ CREATIVE_COMMONS_VERSIONS = {"4.0": "International", "3.0": "Unported", "2.5": "
 NOTICES |= {f"CC-{code}-{version}": [
     f"This work is licensed under a Creative Commons {name if version == '4.0' else name.replace('Derivatives', 'Derivs')} {version} {scope} License.",
     f"Licensed under CC {code} {version}.", f"This work is licensed under CC {code} {version}.",
-    f"SPDX-License-Identifier: CC-{code}-{version}"]
+    f"SPDX-License-Identifier: CC-{code}-{version}",
+    f"{name if version == '4.0' else name.replace('Derivatives', 'Derivs')} {version} {scope}"]
     for code, name in CREATIVE_COMMONS.items() for version, scope in CREATIVE_COMMONS_VERSIONS.items()}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
 SIMILAR = 0.7
+#: Most consecutive lines that are compared as one.
+LINES = 4
+#: Sentences end at a stop, but not that of "v. 2.0", and at a line without letters or digits.
+SENTENCE_END = r"(?<=[.!?])(?<!\bv\.)\s+|\n[^\p{L}\p{N}\n]*\n"
 TERM = "[a-z0-9]+"
 
 
@@ -53,6 +64,12 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
+def passages(text: Column) -> Column:
+    """Every line, every run of up to :data:`LINES` lines, and every sentence."""
+    runs = [F.regexp_extract_all(text, F.lit(rf"(?md)^(?=(.*(?:\n.*){{{more}}}))"), F.lit(1)) for more in range(LINES)]
+    return F.array_distinct(F.concat(*runs, F.split(text, SENTENCE_END)))
+
+
 def notice_weights(files: DataFrame, notices: dict[str, list[str]]) -> tuple[dict[str, float], float, list[tuple]]:
     """Weight of each notice term by the files that have it, that of any other term, and the unit notice vectors."""
     counts = [(name, Counter(re.findall(TERM, text.lower()))) for name, texts in notices.items() for text in texts]
@@ -69,14 +86,14 @@ def notice_weights(files: DataFrame, notices: dict[str, list[str]]) -> tuple[dic
     return idf, math.log(total + 1) + 1, vectors
 
 
-def telling_terms(vectors: list[tuple], similar: float) -> list[str]:
-    """Terms of which a line must have one to be ``similar`` to any notice.
+def telling_terms(vectors: list[tuple], idf: dict[str, float], similar: float) -> list[str]:
+    """Terms of which a passage must have one to be ``similar`` to any notice.
 
-    Without its heaviest terms, what is left of a unit notice is shorter than
-    ``similar``, and no line can be nearer to the notice than that.
+    Without enough of its rarest terms, what is left of a unit notice is shorter than
+    ``similar``, and no passage can be nearer to the notice than that.
     """
     telling, rest = set(), {}
-    for k, _, term, weight in sorted(vectors, key=lambda v: -v[3]):
+    for k, _, term, weight in sorted(vectors, key=lambda v: -idf[v[2]]):
         if rest.setdefault(k, 1.0) >= similar ** 2:
             telling.add(term)
             rest[k] -= weight ** 2
@@ -84,18 +101,18 @@ def telling_terms(vectors: list[tuple], similar: float) -> list[str]:
 
 
 def own_notices(files: DataFrame, notices: dict[str, list[str]], similar: float) -> DataFrame:
-    """path, licence and similarity of the line of each file that is most like a notice."""
+    """path, licence and similarity of the passage of each file that is most like a notice."""
     spark = files.sparkSession
     idf, other, vectors = notice_weights(files, notices)
-    telling = rf"(?i)\b({'|'.join(telling_terms(vectors, similar))})\b"
-    line = files.where(F.col("text").rlike(telling)).select("path", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    line = line.where(F.col("line").rlike(telling)).select("path", "at", F.explode(terms(F.col("line"))).alias("term"))
+    telling = rf"(?i)\b({'|'.join(telling_terms(vectors, idf, similar))})\b"
+    passage = files.where(F.col("text").rlike(telling)).select("path", F.posexplode(passages(F.col("text"))).alias("at", "passage"))
+    passage = passage.where(F.col("passage").rlike(telling)).select("path", "at", F.explode(terms(F.col("passage"))).alias("term"))
     weight = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
-    line = line.groupBy("path", "at", "term").count().withColumn(
+    passage = passage.groupBy("path", "at", "term").count().withColumn(
         "weight", F.col("count") * F.coalesce(F.element_at(weight, F.col("term")), F.lit(other)))
-    norm = line.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    norm = passage.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     notice = spark.createDataFrame(vectors, "notice int, licence string, term string, part double")
-    dots = (line.join(F.broadcast(notice), "term").groupBy("path", "at", "notice", "licence")
+    dots = (passage.join(F.broadcast(notice), "term").groupBy("path", "at", "notice", "licence")
             .agg(F.sum(F.col("weight") * F.col("part")).alias("dot")))
     best = F.max(F.struct(F.round(F.col("dot") / F.col("norm"), 6).alias("similarity"), F.col("licence"))).alias("best")
     return (dots.join(norm, ["path", "at"]).where(F.col("dot") >= similar * F.col("norm"))
