@@ -108,8 +108,8 @@ def own_notices(files: DataFrame, notices: dict[str, list[str]], similar: float)
     passage = files.where(F.col("text").rlike(telling)).select("path", F.posexplode(passages(F.col("text"))).alias("at", "passage"))
     passage = passage.where(F.col("passage").rlike(telling)).select("path", "at", F.explode(terms(F.col("passage"))).alias("term"))
     weight = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
-    passage = passage.groupBy("path", "at", "term").count().withColumn(
-        "weight", F.col("count") * F.coalesce(F.element_at(weight, F.col("term")), F.lit(other)))
+    passage = save(passage.groupBy("path", "at", "term").count().withColumn(
+        "weight", F.col("count") * F.coalesce(F.element_at(weight, F.col("term")), F.lit(other))), "terms")
     norm = passage.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     notice = spark.createDataFrame(vectors, "notice int, licence string, term string, part double")
     dots = (passage.join(F.broadcast(notice), "term").groupBy("path", "at", "notice", "licence")
@@ -126,8 +126,10 @@ def scan_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES, sim
     above, or null where no licence is known.  Where a folder has several
     licence files, the one most like a notice counts, then the first licence
     by name.  Null paths and null texts have no licence of their own; rows
-    that repeat a path share its licence.
+    that repeat a path share its licence.  Other columns are kept, unless one is
+    named like a result.
     """
+    files = files.drop("licence", "similarity", "declared_by")
     own = save(own_notices(files, notices, similar), "notices")
     folder = F.regexp_replace("path", "[^/]*$", "")
     declared = (own.where(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE))
@@ -140,8 +142,10 @@ def scan_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES, sim
     nearest = (folders.select("in", F.col("in").alias("path"))
                .select("in", F.explode(above).alias("up")).select("in", "up.depth", "up.folder")
                .join(declared, "folder").groupBy("in").agg(F.max_by("from", "depth").alias("from")))
-    found = files.select("path", folder.alias("in"), *[c for c in files.columns if c not in ("path", "text")])
-    found = found.join(own.withColumn("declared_by", F.col("path")), "path", "left").join(nearest, "in", "left")
-    return found.select("path", *[F.coalesce(a, f"from.{b}").alias(a) for a, b in (
+    others = [c for c in files.columns if c not in ("path", "text")]
+    found = files.select("path", folder.alias("__in"), F.struct(F.lit(0), *others).alias("__others"))
+    found = found.join(own.withColumn("declared_by", F.col("path")), "path", "left").join(
+        nearest.select(F.col("in").alias("__in"), F.col("from").alias("__from")), "__in", "left")
+    return found.select("path", *[F.coalesce(a, f"__from.{b}").alias(a) for a, b in (
         ("licence", "licence"), ("similarity", "similarity"), ("declared_by", "path"))],
-        *[c for c in files.columns if c not in ("path", "text", "licence", "similarity", "declared_by")])
+        *[F.col("__others")[c].alias(c) for c in others])

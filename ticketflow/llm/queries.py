@@ -1,17 +1,19 @@
 """The document operators applied to the tables of a folder.
 
-Each function takes ``(spark, folder)``, runs one operator over the whole
-``documents`` table with production parameters and returns one row per
-document.
+Each function takes ``(spark, folder)``, runs one operator over a whole table
+(``documents``, or ``pages`` for licences) with production parameters and
+returns one row for each of its rows.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.llm import (decontamination, language, language_model, mixing, quality, repeats, rules,
-                            sharding)
+from ticketflow.llm import (alignment, decontamination, language, language_model, licences, minhash, mixing, quality,
+                            repeats, resampling, rules, sharding)
 from ticketflow.llm import near_duplicates as duplicates
 from ticketflow.llm.common import held_out, read
 
@@ -82,3 +84,37 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what is left without it."""
     return repeats.remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of every web page, from its own notice or the nearest licence page above it in the site."""
+    path = F.regexp_replace("url", r"^\w+://|[?#].*$", "")
+    text = F.regexp_replace("html", "<[^>]*>", "\n")
+    return licences.scan_licences(read(spark, folder, "pages").select("page_id", path.alias("path"), text.alias("text"))).select(
+        "page_id", "path", "licence", "similarity", "declared_by")
+
+
+def token_alignment(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document.
+
+    ``vocabularies`` is the folder of the vocabulary files, by default that of
+    the environment variable TOKENIZER_DIR.
+    """
+    where = vocabularies or os.environ["TOKENIZER_DIR"]
+    found = alignment.judge_links(alignment.align(
+        read(spark, folder, "documents"), f"{where}/byte_bpe_50k.json", f"{where}/piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest id among the documents that share most word shingles with each document."""
+    found = minhash.similar_texts(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
+                        (F.col("doc_id") == F.col("first.doc_id")).alias("kept"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts, with their ranks."""
+    drawn = resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
