@@ -1,6 +1,8 @@
 """Two tokenizers' tokens of the same text, aligned at the bytes where both end one.
 
-The tokens of a batch lie flat in Arrow arrays.  Looking up each token's bytes
+Texts are cut at the spaces between words, where both tokenizers begin anew, so
+each distinct word of a batch is tokenized once.  The tokens of a batch lie flat in Arrow
+arrays.  Looking up each token's bytes
 gives the text back, which proves a tokenization complete, and running sums of
 their lengths say where each token ends.  Joining both sides on document and end
 cuts every text into groups; the last tokens of a group end together and are
@@ -10,18 +12,22 @@ linked.  How often the corpus links two ids shows which tokens stand for the sam
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow.llm.common import save, small_batches
 
-#: Texts tokenized at a time.
-ROWS = 500
+#: Texts aligned at a time.
+ROWS = 2000
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
+#: A space between two words.  Both kinds of vocabulary begin a new token there, with the space.
+CUT = re.compile(r"(?<=[^ ]) (?=\S)")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -65,15 +71,31 @@ class Pieces:
         return self.model.encode(text)
 
 
-def token_ends(vocabulary: pa.Array, ids: list[list[int]], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bool]]:
-    """All ids in a row, where each token ends in its text, and whether a text's tokens spell it out."""
-    flat = np.array([i for own in ids for i in own], dtype=np.int64)
-    starts = np.cumsum([0, *map(len, ids)])
-    spelt = vocabulary.take(pa.array(flat))
-    ends = np.frombuffer(spelt.buffers()[1], dtype=np.int64)[:len(flat) + 1] if len(flat) else np.zeros(1, dtype=np.int64)
+def word_tokens(side: ByteLevel | Pieces, words: pa.Array) -> pa.ListArray:
+    """The token ids of every word, with the space before it."""
+    # Words that begin or end a text with white space would run into their neighbours.
+    plain = pc.match_substring_regex(words, r"^\S(?s:.*[^ ])?$").to_numpy(zero_copy_only=False)
+    together = words.filter(pa.array(plain))
+    ids = np.array(side.encode(" ".join(together.to_pylist())) if len(together) else [], dtype=np.int32)
+    ends = np.cumsum(pc.binary_length(side.bytes.take(pa.array(ids))).to_numpy())
+    word_ends = np.cumsum(pc.binary_length(together).to_numpy().astype(np.int64) + 1)
+    cuts = np.searchsorted(ends, word_ends, side="right")
+    apart = [side.encode(w) for w in words.filter(pa.array(~plain)).to_pylist()]
+    sizes = np.zeros(len(words), dtype=np.int64)
+    sizes[plain], sizes[~plain] = np.diff(cuts, prepend=0), list(map(len, apart))
+    flat = np.zeros(sizes.sum(), dtype=np.int32)
+    inside = np.repeat(plain, sizes)
+    flat[inside], flat[~inside] = ids[:inside.sum()], [i for own in apart for i in own]
+    return lists(flat, sizes)
+
+
+def token_ends(vocabulary: pa.Array, tokens: pa.Array, starts: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token ends in its text, and which texts are not what their tokens spell."""
+    spelt = vocabulary.take(tokens)
+    ends = np.append(0, np.cumsum(pc.binary_length(spelt).to_numpy()))
     joined = memoryview(spelt.buffers()[2] or b"").cast("B")
-    whole = [joined[ends[a]:ends[b]] == text for a, b, text in zip(starts, starts[1:], texts)]
-    return flat, ends[1:] - np.repeat(ends[starts[:-1]], np.diff(starts)), whole
+    other = [joined[a:b] != text for a, b, text in zip(ends[starts], ends[starts[1:]], texts)]
+    return ends[1:] - np.repeat(ends[starts[:-1]], np.diff(starts)), np.array(other, dtype=bool)
 
 
 def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -82,20 +104,28 @@ def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
 
 def aligned(texts: list[str | None], sides: list[ByteLevel | Pieces]) -> list[pa.ListArray]:
     """For each side its token ids, then for each side how many of them each group has."""
-    texts = [t or "" for t in texts]
-    ids = [[side.encode(t) if t else [] for t in texts] for side in sides]
-    spelt = [f" {t}".encode() for t in texts]
-    whole = [all(w) for w in zip(*(token_ends(s.bytes, own, spelt)[2] for s, own in zip(sides, ids)))]
-    ids = [[i if w else [] for i, w in zip(own, whole)] for own in ids]
-    n = [np.array(list(map(len, own)), dtype=np.int64) for own in ids]
-    flat, ends = zip(*(token_ends(s.bytes, own, spelt)[:2] for s, own in zip(sides, ids)))
-    parent = [np.repeat(np.arange(len(texts)), sizes) for sizes in n]
-    left, right = (pa.table({"text": p, "end": e, f"token{k}": np.arange(len(e))}) for k, (p, e) in enumerate(zip(parent, ends)))
-    met = left.join(right, ["text", "end"], join_type="inner", use_threads=False)
+    parts = [CUT.split(t) if t else [] for t in texts]
+    cut = pa.array([w for own in parts for w in own], pa.string()).dictionary_encode()
+    of_text = np.append(0, np.cumsum(list(map(len, parts))))
+    spelt = [f" {t}".encode() if t else b"" for t in texts]
+    read, other = [], np.zeros(len(texts), dtype=bool)
+    for side in sides:
+        own = word_tokens(side, cut.dictionary).take(cut.indices)
+        starts = own.offsets.to_numpy()[of_text]
+        ends, wrong = token_ends(side.bytes, own.flatten(), starts, spelt)
+        read.append((own.flatten().to_numpy(), ends, np.diff(starts)))
+        other |= wrong
+    tables, found = [], []
+    for k, (ids, ends, sizes) in enumerate(read):
+        text = np.repeat(np.arange(len(texts)), sizes)
+        if other.any():
+            ids, ends, text, sizes = ids[~other[text]], ends[~other[text]], text[~other[text]], np.where(other, 0, sizes)
+        tables.append(pa.table({"text": text, "end": ends, f"token{k}": np.arange(len(ids))}))
+        found.append(lists(ids, sizes))
+    met = tables[0].join(tables[1], ["text", "end"], join_type="inner", use_threads=False)
     # No token is empty, so on each side just one ends there, and both orders agree.
     groups = np.bincount(met["text"].to_numpy(), minlength=len(texts))
-    return [lists(f, sizes) for f, sizes in zip(flat, n)] + [
-        lists(np.diff(np.sort(met[f"token{k}"].to_numpy()), prepend=-1), groups) for k in (0, 1)]
+    return found + [lists(np.diff(np.sort(met[f"token{k}"].to_numpy()), prepend=-1), groups) for k in (0, 1)]
 
 
 def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:

@@ -7,9 +7,10 @@ often as they share shingles.  Runs of bins are bucket keys.  In each bucket the
 members are linked to one centre only, which bounds the candidates by the number
 of members, and shared shingles are counted on the full sets.
 
-A star can miss a link between two of its tips.  So where a bucket still holds
-several groups afterwards, members of different groups are compared by their
-bins, block by block, and those that may be similar are counted in full too.
+A star can miss a link between two of its tips.  So where buckets still hold
+several groups afterwards, their members come together once more, in blocks.
+There, texts of different groups are compared by their bins, and those that may
+be similar on their full sets; only links that join groups leave the task.
 """
 
 from __future__ import annotations
@@ -145,41 +146,58 @@ def buckets(nodes: DataFrame) -> DataFrame:
             .select(F.xxhash64("band", part).alias("key"), "node", "n"))
 
 
-def across_groups(members: DataFrame, tile: int = TILE) -> DataFrame:
-    """Pairs (a, b) of one bucket whose labels differ and whose bins agree often enough.
+def links_across(members: DataFrame, shared: int, tile: int = TILE) -> DataFrame:
+    """Links (a, b) between members of one family whose labels differ; enough of them to join all that belong together.
 
-    ``members`` has key, node, label and bins.
+    ``members`` has family, node, label, bins and grams.  Large families are cut
+    into tiles, and each pair of tiles is compared on its own.
     """
     tiles = F.ceil(F.col("count") / tile).cast("int")
     own = F.pmod(F.xxhash64("node"), tiles).cast("int")
-    met = members.join(save(members.groupBy("key").count(), "sizes"), "key").select(
-        "key", "node", "label", "bins", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
-    by = ["key", "low", "high"]
-    met = met.select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     "own", "node", "label", "bins")
+    met = members.join(save(members.groupBy("family").count(), "sizes"), "family").select(
+        *members.columns, own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+    by = ["family", "low", "high"]
+    met = met.select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                     "own", "node", "label", "bins", "grams")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, by):
             keys = np.stack([rows[k].to_numpy() for k in by])
-            node, label, own = (rows[k].to_numpy() for k in ("node", "label", "own"))
-            bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), dtype="<u2").reshape(-1, BINS)
             cuts = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(axis=0), [True]]))
-            found: list[np.ndarray] = []
-            for low, high in zip(cuts, cuts[1:]):
-                names, sizes = np.unique(label[low:high], return_counts=True)
-                main = names[sizes.argmax()]
-                # Every pair across groups has a member outside the largest one.
-                for i in low + np.flatnonzero(label[low:high] != main):
-                    apart = (label[low:high] != label[i]) & ((label[low:high] == main) | (node[low:high] > node[i]))
-                    if keys[1, low] != keys[2, low]:
-                        apart &= own[low:high] != own[i]
-                    j = low + np.flatnonzero(apart)
-                    j = j[(bins[j] == bins[i]).sum(axis=1) >= LEAST_EQUAL]
-                    found.append(np.stack([np.full(len(j), node[i]), node[j]]))
-            a, b = np.concatenate([np.zeros((2, 0), dtype=np.int64), *found], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
-
-    return met.repartition(*by).sortWithinPartitions(*by).mapInArrow(compare, "a long, b long").distinct()
+            links = [link for low, high in zip(cuts, cuts[1:]) for link in tile_links(rows.slice(low, high - low), shared)]
+            a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return met.repartition(*by).sortWithinPartitions(*by).mapInArrow(compare, "a long, b long")
+
+
+def tile_links(rows: pa.Table, shared: int) -> Iterator[tuple[int, int]]:
+    """Links that join the groups of one pair of tiles (see :func:`links_across`)."""
+    node, label, own = (rows[k].to_numpy() for k in ("node", "label", "own"))
+    one_tile = rows["low"][0] == rows["high"][0]
+    bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), dtype="<u2").reshape(-1, BINS)
+    sets = rows["grams"].combine_chunks()
+    grams, offsets = sets.flatten().to_numpy(), sets.offsets.to_numpy().astype(np.int64)
+    offsets, n = offsets - offsets[0], np.diff(offsets)
+    names, label = np.unique(label, return_inverse=True)
+    main = np.bincount(label).argmax()
+    # Every pair across groups has a member outside the largest one.
+    for i in np.flatnonzero(label != main):
+        apart = (label != label[i]) & ((label == main) | (node > node[i])) & (100 * np.minimum(n, n[i]) >= shared * np.maximum(n, n[i]))
+        if not one_tile:
+            apart &= own != own[i]
+        j = np.flatnonzero(apart)
+        j = j[(bins[j] == bins[i]).sum(axis=1) >= LEAST_EQUAL]
+        if not len(j):
+            continue
+        mine = grams[offsets[i]:offsets[i + 1]]
+        theirs = grams[np.repeat(offsets[j] - np.append(0, np.cumsum(n[j])[:-1]), n[j]) + np.arange(n[j].sum())]
+        held = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+        both = np.add.reduceat(held, np.append(0, np.cumsum(n[j])[:-1]), dtype=np.int64)
+        for k in j[100 * both >= shared * (n[i] + n[j] - both)]:
+            if label[k] != label[i]:
+                yield node[i], node[k]
+                label[label == label[i]] = label[k]
 
 
 def labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -215,8 +233,12 @@ def group_links(docs: DataFrame, nodes: DataFrame, shingle: int, shared: int) ->
              .groupBy("node").agg(F.count("*").alias("alone")))
     able = (nodes.join(left.select("node").distinct(), "node", "left_semi").join(alone, "node", "left")
             .where(100 * (F.col("n") - F.coalesce("alone", F.lit(0))) >= shared * F.col("n")).select("node", "bins"))
-    more = across_groups(save(mixed(left).join(save(able, "able"), "node"), "members"))
-    return connected_groups(links.unionByName(confirmed(save(more, "pairs"), sets, shared)))
+    able = save(able, "able")
+    left = save(mixed(left.join(able.select("node"), "node", "left_semi")), "members")
+    near = left.join(left.groupBy("key").agg(F.min("node").alias("a")), "key").select("a", F.col("node").alias("b"))
+    family = connected_groups(near).select("node", F.col("root").alias("family"))
+    rest = save(family.join(left.select("node", "label").distinct(), "node").join(able, "node").join(sets, "node"), "members")
+    return connected_groups(links.unionByName(links_across(rest, shared)))
 
 
 def similar_texts(docs: DataFrame, shingle: int = SHINGLE, shared: int = SHARED) -> DataFrame:
