@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.operators import documents, reports, suggest
+from ticketflow.operators import documents, reports, similarity, suggest
 from ticketflow.sources.tables import new_output_folder, read_table, table_path
 
 
@@ -105,3 +105,13 @@ def suggest_category(spark: SparkSession, folder: str) -> DataFrame:
 def reopened_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets reopened after being resolved, closed or cancelled, from their audit trail."""
     return reports.reopened_tickets(*_t(spark, folder, "history", "statuses", "tickets"))
+
+
+def group_repeat_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets that report one incident in similar words, grouped, so that each incident is handled once."""
+    return similarity.repeat_reports(read_table(spark, folder, "tickets"))
+
+
+def similar_solved_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """For every open ticket the solved ones most like it, with how they were solved."""
+    return similarity.similar_solved(*_t(spark, folder, "tickets", "statuses", "history"))

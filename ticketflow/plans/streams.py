@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketflow.sources.tables import new_output_folder, table_path
+from ticketflow.sources.tables import new_output_folder, read_table, table_path
+from ticketflow.streaming import alerts
 from ticketflow.streaming import commands as streaming
 
 
@@ -44,3 +45,13 @@ def stream_backlog_counts(spark: SparkSession, folder: str, root: str | None = N
                                   max_files_per_trigger)
     query.awaitTermination()
     return streaming.current_backlog(spark, folder, out)
+
+
+def stream_incident_alerts(spark: SparkSession, folder: str, target: str | None = None, source: str | None = None,
+                           min_reporters: int = 2, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Places and hours with reports from at least ``min_reporters`` people, raised as the log is read as a stream."""
+    out = target or new_output_folder(spark, "stream_incident_alerts")
+    query = alerts.start_alerts(spark, source or table_path(folder, "commands"), read_table(spark, folder, "locations"), out,
+                                min_reporters, max_files_per_trigger)
+    query.awaitTermination()
+    return alerts.alerted(spark, out)
