@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.operators.common import (code_lookup, distinct_by, distinct_tickets, existing_ids,
-                                         last_before)
+                                         last_before, number_within)
+from ticketflow.sources.tables import new_output_folder, write_table
 
 STATUS_CHANGED = "estado_cambiado"
 CREATED = "creada"
@@ -177,3 +178,69 @@ def reopened_tickets(history: DataFrame, statuses: DataFrame, tickets: DataFrame
     return (moves.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("reopenings"),
                                            F.max("changed_at").alias("last_reopened_at"))
             .join(existing_ids(tickets), "ticket_id", "left_semi"))
+
+
+ASSIGNED = "responsable_asignado"
+RESOLVED_NAME = "Resuelta"
+# Display names of the statuses in which a ticket is no longer open.
+CLOSED_NAMES = (RESOLVED_NAME, "Cerrada", "Cancelada")
+
+
+def assignee_response_times(history: DataFrame) -> DataFrame:
+    """Per assignee name: assignments, how many were followed by a status change, and the mean and median wait in seconds.
+
+    The trail is scanned backwards, so the last status change seen is the next one
+    to come.  Medians are read off ranks: no task holds a whole group's waits.
+    """
+    at = F.unix_micros("changed_at")
+    trail = history.where(F.col("action").isin(ASSIGNED, STATUS_CHANGED)).select(
+        "ticket_id", "action", F.col("new_value").alias("assignee"), (-at).alias("back"), (-F.col("id")).alias("back_id"),
+        F.when(F.col("action") == STATUS_CHANGED, at).alias("change"))
+    waits = (last_before(trail, "ticket_id", ["back", "back_id"], ["change"]).where(F.col("action") == ASSIGNED)
+             .select("assignee", F.col("back_id").alias("id"), (F.col("change_before") + F.col("back")).alias("wait")))
+    ranked = number_within(waits, "assignee", [("wait", True), ("id", False)], "rank")  # unanswered ones come last
+    totals = write_table(ranked.groupBy("assignee").agg(
+        F.count("*").alias("assignments"), F.count("wait").alias("answered"), (F.avg("wait") / 1e6).alias("mean_seconds")),
+        new_output_folder(history.sparkSession, "response_times"), "totals")
+    n = F.col("answered")
+    sizes = totals.select(F.col("assignee").alias("_of"), "answered")
+    middle = (ranked.join(sizes, F.col("assignee").eqNullSafe(F.col("_of")))
+              .where(F.col("rank").isin(F.floor((n + 1) / 2), F.floor(n / 2) + 1) & F.col("wait").isNotNull())
+              .groupBy("_of").agg((F.avg("wait") / 1e6).alias("median_seconds")))
+    return totals.join(middle, F.col("assignee").eqNullSafe(F.col("_of")), "left").drop("_of")
+
+
+def monthly_building_report(tickets: DataFrame, locations: DataFrame, history: DataFrame) -> DataFrame:
+    """Per month and building: tickets opened, resolved and still open at the month's end.
+
+    Each ticket is reduced to the months in which it opened or closed; summed up over
+    the calendar, these pluses and minuses give the open tickets.
+    """
+    places = locations.select(F.col("id").alias("location_id"), "building")
+    known = (distinct_tickets(tickets.select("id", "location_id", "created_at")).join(places, "location_id", "left")
+             .select(F.col("id").alias("ticket_id"), "building", "created_at", F.trunc("created_at", "month").alias("opened")))
+    is_change = F.col("action") == STATUS_CHANGED
+    open_after = ~F.coalesce(F.col("new_value").isin(*CLOSED_NAMES), F.lit(False))
+    months = (history.groupBy("ticket_id", F.trunc("changed_at", "month").alias("month"))
+              .agg(F.max(F.when(is_change, F.struct("changed_at", "id", open_after.alias("open")))).alias("last"),
+                   F.max(F.coalesce(is_change & (F.col("new_value") == RESOLVED_NAME), F.lit(False))).alias("resolved")))
+    moves = write_table(months.join(known, "ticket_id"), new_output_folder(tickets.sparkSession, "months"), "moves")
+
+    # A change dated before the ticket itself counts from the ticket's first month on.
+    states = (moves.where("last is not null").select("ticket_id", "building", F.greatest("month", "opened").alias("month"), "last")
+              .unionByName(known.select("ticket_id", "building", F.col("opened").alias("month"), F.lit(None).cast(
+                  moves.schema["last"].dataType).alias("last")))
+              .groupBy("ticket_id", "building", "month").agg(F.coalesce(F.max("last")["open"], F.lit(True)).cast("int").alias("open")))
+    before = F.coalesce(F.lag("open").over(Window.partitionBy("ticket_id").orderBy("month")), F.lit(0))
+    deltas = states.select("building", "month", (F.col("open") - before).alias("open"), F.lit(0).alias("opened"), F.lit(0).alias("resolved"))
+    opened = known.select("building", F.col("opened").alias("month"), F.lit(0).alias("open"), F.lit(1).alias("opened"), F.lit(0).alias("resolved"))
+    resolved = moves.where("resolved").select("building", "month", F.lit(0).alias("open"), F.lit(0).alias("opened"), F.lit(1).alias("resolved"))
+
+    ends = known.select(F.col("opened").alias("month")).unionByName(moves.select("month")).agg(F.min("month").alias("low"), F.max("month").alias("high"))
+    calendar = ends.select(F.explode(F.sequence("low", "high", F.expr("interval 1 month"))).alias("month"))
+    frame = known.select("building").distinct().join(F.broadcast(calendar))
+    rows = frame.select("building", "month", *[F.lit(0).alias(c) for c in ("open", "opened", "resolved")]).unionByName(
+        deltas).unionByName(opened).unionByName(resolved)
+    sums = rows.groupBy("month", "building").agg(*[F.sum(c).alias(c) for c in ("opened", "resolved", "open")])
+    running = F.sum("open").over(Window.partitionBy("building").orderBy("month"))
+    return sums.select("month", "building", "opened", "resolved", running.alias("open_at_end"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import importlib
 
-_MODULES = ("reads", "checks", "reports", "changes", "streams")
+_MODULES = ("reads", "checks", "reports", "changes", "sharing", "streams")
 
 
 def job(name: str):

@@ -115,3 +115,13 @@ def group_repeat_reports(spark: SparkSession, folder: str) -> DataFrame:
 def similar_solved_tickets(spark: SparkSession, folder: str) -> DataFrame:
     """For every open ticket the solved ones most like it, with how they were solved."""
     return similarity.similar_solved(*_t(spark, folder, "tickets", "statuses", "history"))
+
+
+def assignee_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long tickets wait from being assigned to their next status change, per assignee."""
+    return reports.assignee_response_times(read_table(spark, folder, "history"))
+
+
+def monthly_building_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets opened, resolved and still open, per month and building."""
+    return reports.monthly_building_report(*_t(spark, folder, "tickets", "locations", "history"))
