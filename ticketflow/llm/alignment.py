@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 from ticketflow.llm.common import save, small_batches
 
-#: Texts aligned at a time.
-ROWS = 2000
+#: Texts whose distinct words are tokenized together.
+ROWS = 1000
+#: Texts whose token ends are joined at a time.
+JOINED = 200
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 #: A space between two words.  Both kinds of vocabulary begin a new token there, with the space.
 CUT = re.compile(r"(?<=[^ ]) (?=\S)")
@@ -89,45 +92,59 @@ def word_tokens(side: ByteLevel | Pieces, words: pa.Array) -> pa.ListArray:
     return lists(flat, sizes)
 
 
-def token_ends(vocabulary: pa.Array, tokens: pa.Array, starts: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, pa.int32()))
+
+
+def cut_words(texts: list[str | None]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in a row, and where each text begins and the last one ends."""
+    parts = [CUT.split(t) if t else [] for t in texts]
+    return pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode(), np.append(0, np.cumsum(list(map(len, parts))))
+
+
+def token_ends(side: ByteLevel | Pieces, tokens: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Where each token ends in its text, and which texts are not what their tokens spell."""
-    spelt = vocabulary.take(tokens)
+    spelt = side.bytes.take(pa.array(tokens))
     ends = np.append(0, np.cumsum(pc.binary_length(spelt).to_numpy()))
+    bounds = ends[np.append(0, np.cumsum(sizes))]
     joined = memoryview(spelt.buffers()[2] or b"").cast("B")
-    other = [joined[a:b] != text for a, b, text in zip(ends[starts], ends[starts[1:]], texts)]
-    return ends[1:] - np.repeat(ends[starts[:-1]], np.diff(starts)), np.array(other, dtype=bool)
+    other = [joined[a:b] != text for a, b, text in zip(bounds, bounds[1:], texts)]
+    return ends[1:] - np.repeat(bounds[:-1], sizes), np.array(other, dtype=bool)
 
 
-def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values, pa.int32()))
+def aligned(texts: list[bytes], sides: list[ByteLevel | Pieces], tokens: list[pa.ListArray]) -> list[pa.Array]:
+    """For each side its token ids, then for each side how many of them each group has.
 
-
-def aligned(texts: list[str | None], sides: list[ByteLevel | Pieces]) -> list[pa.ListArray]:
-    """For each side its token ids, then for each side how many of them each group has."""
-    parts = [CUT.split(t) if t else [] for t in texts]
-    cut = pa.array([w for own in parts for w in own], pa.string()).dictionary_encode()
-    of_text = np.append(0, np.cumsum(list(map(len, parts))))
-    spelt = [f" {t}".encode() if t else b"" for t in texts]
-    read, other = [], np.zeros(len(texts), dtype=bool)
-    for side in sides:
-        own = word_tokens(side, cut.dictionary).take(cut.indices)
-        starts = own.offsets.to_numpy()[of_text]
-        ends, wrong = token_ends(side.bytes, own.flatten(), starts, spelt)
-        read.append((own.flatten().to_numpy(), ends, np.diff(starts)))
-        other |= wrong
+    ``tokens`` has both sides' ids for every text, ``texts`` what they should spell.
+    """
+    ids = [own.flatten().to_numpy() for own in tokens]
+    sizes = [np.diff(own.offsets.to_numpy()) for own in tokens]
+    ends, other = zip(*(token_ends(*side, texts) for side in zip(sides, ids, sizes)))
+    whole = ~(other[0] | other[1])
     tables, found = [], []
-    for k, (ids, ends, sizes) in enumerate(read):
-        text = np.repeat(np.arange(len(texts)), sizes)
-        if other.any():
-            ids, ends, text, sizes = ids[~other[text]], ends[~other[text]], text[~other[text]], np.where(other, 0, sizes)
-        tables.append(pa.table({"text": text, "end": ends, f"token{k}": np.arange(len(ids))}))
-        found.append(lists(ids, sizes))
+    for k in (0, 1):
+        text = np.repeat(np.arange(len(texts)), sizes[k])
+        kept = whole[text]
+        found.append(lists(ids[k][kept], np.where(whole, sizes[k], 0)))
+        tables.append(pa.table({"text": text[kept], "end": ends[k][kept], f"token{k}": np.arange(kept.sum(), dtype=np.int32)}))
     met = tables[0].join(tables[1], ["text", "end"], join_type="inner", use_threads=False)
     # No token is empty, so on each side just one ends there, and both orders agree.
     groups = np.bincount(met["text"].to_numpy(), minlength=len(texts))
     return found + [lists(np.diff(np.sort(met[f"token{k}"].to_numpy()), prepend=-1), groups) for k in (0, 1)]
 
 
+def align_texts(texts: list[str | None], sides: list[ByteLevel | Pieces]) -> Iterator[list[pa.Array]]:
+    """:func:`aligned` for a few texts at a time; their distinct words are tokenized together."""
+    words, starts = cut_words(texts)
+    known = [word_tokens(side, words.dictionary) for side in sides]
+    for low in range(0, len(texts), JOINED):
+        own = texts[low:low + JOINED]
+        cuts = starts[low:low + len(own) + 1]
+        taken = [k.take(words.indices[cuts[0]:cuts[-1]]) for k in known]
+        tokens = [pa.ListArray.from_arrays(t.offsets.take(pa.array(cuts - cuts[0])), t.flatten()) for t in taken]
+        yield aligned([f" {t}".encode() if t else b"" for t in own], sides, tokens)
+
+
 def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """doc_id, ``a`` and ``b`` (token ids of both tokenizers), ``a_sizes`` and ``b_sizes`` (tokens in each group) of every row.
 
@@ -140,8 +157,11 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [ByteLevel(byte_level), Pieces(pieces)]
         for batch in small_batches(batches, ROWS):
-            yield pa.RecordBatch.from_arrays([batch.column(0), *aligned(batch.column(1).to_pylist(), sides)],
-                                             names=["doc_id", "a", "b", "a_sizes", "b_sizes"])
+            low = 0
+            for found in align_texts(batch.column(1).to_pylist(), sides):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, len(found[0])), *found],
+                                                 names=["doc_id", "a", "b", "a_sizes", "b_sizes"])
+                low += len(found[0])
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>")
