@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.llm.common import save, small_batches
+from ticketflow.llm.common import rows_at_once, save, small_batches
 
 #: Texts whose distinct words are tokenized together.
 ROWS = 1000
@@ -185,7 +186,7 @@ def link_counts(found: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-        for batch in small_batches(batches):
+        for batch in batches:
             a, b = linked(batch)
             own = pa.table({"a": a, "b": b}).group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             own = pa.table({"a": own["a"], "b": own["b"], "n": own["count_all"]})
@@ -196,7 +197,7 @@ def link_counts(found: DataFrame) -> DataFrame:
     return found.select("a", "b", "a_sizes", "b_sizes").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def written(batch: pa.RecordBatch, names: pa.Array) -> Iterator[bytes]:
+def written(batch: pa.RecordBatch, names: pa.Array) -> Iterator[memoryview]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``; ``names`` has every id followed by each of ``,|;``."""
     (a, a_at), (b, b_at) = flat(batch.column("a")), flat(batch.column("b"))
     a_sizes, b_sizes = (flat(batch.column(c))[0].astype(np.int64) for c in ("a_sizes", "b_sizes"))
@@ -210,28 +211,30 @@ def written(batch: pa.RecordBatch, names: pa.Array) -> Iterator[bytes]:
     text = names.take(pa.array(tokens))
     ends = np.frombuffer(text.buffers()[1], dtype=np.int64)[a_at + b_at] if len(tokens) else np.zeros(len(a_at), dtype=np.int64)
     joined = memoryview(text.buffers()[2] or b"").cast("B")
-    return (bytes(joined[low:max(low, high - 1)]) for low, high in zip(ends, ends[1:]))
+    return (joined[low:max(low, high - 1)] for low, high in zip(ends, ends[1:]))
 
 
 def judge_links(found: DataFrame) -> DataFrame:
-    """doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and ``groups`` (as text) of every row of :func:`align`.
+    """doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256 of every row of :func:`align`.
 
     A link's count is how many links of the corpus hold its two ids; ``n_best``
     counts the links than which their ``b`` id has none more frequent.  As one of
     two linked tokens ends with the other, an id has no more partners than its
     token has endings: the pairs are bounded by the vocabularies, not by the corpus.
+    The digest is of the groups as :func:`written`, and empty without tokens.
     """
-    found = save(found, "tokens")
-    counts = link_counts(found).toPandas().sort_values(["a", "b"])
+    spark, found = found.sparkSession, save(found, "tokens")
+    with rows_at_once(spark, JOINED):
+        counts = link_counts(found).toPandas().sort_values(["a", "b"])
     best = counts.n == counts.groupby("b").n.transform("max")
     codes = (counts.a.to_numpy(dtype=np.int64) << 32) + counts.b.to_numpy(dtype=np.int64)
     most = int(max([0, *counts.a, *counts.b]))
-    shared = found.sparkSession.sparkContext.broadcast((codes, counts.n.to_numpy(dtype=np.int64), best.to_numpy(dtype=bool)))
+    shared = spark.sparkContext.broadcast((codes, counts.n.to_numpy(dtype=np.int64), best.to_numpy(dtype=bool)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, n, best = shared.value
         names = None
-        for batch in small_batches(batches, ROWS):
+        for batch in batches:
             if names is None:
                 top = max([most, *(int(flat(b)[0].max(initial=0)) for b in (batch.column("a"), batch.column("b")))])
                 names = pa.array([f"{i}{end}" for i in range(top + 1) for end in ",|;"], pa.large_string())
@@ -242,7 +245,9 @@ def judge_links(found: DataFrame) -> DataFrame:
             sizes = [np.diff(flat(batch.column(c))[1]) for c in ("a", "b", "a_sizes", "a_sizes")]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (*sizes, *sums)),
-                pa.array([g.decode() for g in written(batch, names)], pa.string())],
-                names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+                pa.array([sha256(g).hexdigest() if g else "" for g in written(batch, names)], pa.string())],
+                names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return found.mapInArrow(judge, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+    kinds = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+    with rows_at_once(spark, JOINED):
+        return save(found.mapInArrow(judge, kinds), "links")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from ticketflow.sources.tables import new_output_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ["__file", "__row"]
+ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,6 +70,17 @@ def running_totals(rows: DataFrame, by: list[str], order: list[str], size: str,
             .drop("__range", "__r", "__ahead", "__inside", *[f"__by_{c}" for c in by]))
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Jobs that run inside send Python this many rows at a time: for rows that hold long arrays."""
+    before = spark.conf.get(ROWS_AT_ONCE)
+    spark.conf.set(ROWS_AT_ONCE, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(ROWS_AT_ONCE, before)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, for steps that need much memory for each."""
     for batch in batches:

@@ -101,10 +101,8 @@ def token_alignment(spark: SparkSession, folder: str, vocabularies: str | None =
     the environment variable TOKENIZER_DIR.
     """
     where = vocabularies or os.environ["TOKENIZER_DIR"]
-    found = alignment.judge_links(alignment.align(
+    return alignment.judge_links(alignment.align(
         read(spark, folder, "documents"), f"{where}/byte_bpe_50k.json", f"{where}/piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    return found.withColumn("groups_sha256", digest).drop("groups")
 
 
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
