@@ -27,6 +27,8 @@ from ticketflow.llm.common import rows_at_once, save, small_batches
 
 #: Texts whose distinct words are tokenized together.
 ROWS = 1000
+#: Words tokenized in one call; both tokenizers slow down on longer texts.
+WORDS = 500
 #: Texts whose token ends are joined at a time.
 JOINED = 200
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -80,7 +82,8 @@ def word_tokens(side: ByteLevel | Pieces, words: pa.Array) -> pa.ListArray:
     # Words that begin or end a text with white space would run into their neighbours.
     plain = pc.match_substring_regex(words, r"^\S(?s:.*[^ ])?$").to_numpy(zero_copy_only=False)
     together = words.filter(pa.array(plain))
-    ids = np.array(side.encode(" ".join(together.to_pylist())) if len(together) else [], dtype=np.int32)
+    ids = np.array([i for low in range(0, len(together), WORDS) for i in side.encode(" ".join(together[low:low + WORDS].to_pylist()))],
+                   dtype=np.int32)
     ends = np.cumsum(pc.binary_length(side.bytes.take(pa.array(ids))).to_numpy())
     word_ends = np.cumsum(pc.binary_length(together).to_numpy().astype(np.int64) + 1)
     cuts = np.searchsorted(ends, word_ends, side="right")
@@ -174,33 +177,10 @@ def flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), offsets - offsets[0]
 
 
-def linked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ids on both sides of every link: the last tokens of each group."""
-    a, b = (flat(batch.column(tokens))[0][np.cumsum(flat(batch.column(sizes))[0], dtype=np.int64) - 1]
-            for tokens, sizes in (("a", "a_sizes"), ("b", "b_sizes")))
-    return a, b
-
-
-def link_counts(found: DataFrame) -> DataFrame:
-    """(a, b, n): how many links of the whole corpus hold each pair of ids."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-        for batch in batches:
-            a, b = linked(batch)
-            own = pa.table({"a": a, "b": b}).group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-            own = pa.table({"a": own["a"], "b": own["b"], "n": own["count_all"]})
-            held = pa.concat_tables([held, own]).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
-            held = pa.table({"a": held["a"], "b": held["b"], "n": held["n_sum"]})
-        yield from held.to_batches()
-
-    return found.select("a", "b", "a_sizes", "b_sizes").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-
-
-def written(batch: pa.RecordBatch, names: pa.Array) -> Iterator[memoryview]:
+def written(found: list[pa.Array], names: pa.Array) -> Iterator[memoryview]:
     """Each text's groups as ``a1,a2|b1;a3|b2,b3``; ``names`` has every id followed by each of ``,|;``."""
-    (a, a_at), (b, b_at) = flat(batch.column("a")), flat(batch.column("b"))
-    a_sizes, b_sizes = (flat(batch.column(c))[0].astype(np.int64) for c in ("a_sizes", "b_sizes"))
+    (a, a_at), (b, b_at) = map(flat, found[:2])
+    a_sizes, b_sizes = (flat(sizes)[0].astype(np.int64) for sizes in found[2:])
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
     tokens = np.zeros(len(a) + len(b), dtype=np.int64)
     a_names, b_names = a.astype(np.int64) * 3, b.astype(np.int64) * 3
@@ -214,40 +194,69 @@ def written(batch: pa.RecordBatch, names: pa.Array) -> Iterator[memoryview]:
     return (joined[low:max(low, high - 1)] for low, high in zip(ends, ends[1:]))
 
 
-def judge_links(found: DataFrame) -> DataFrame:
-    """doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256 of every row of :func:`align`.
+def linked(found: list[pa.Array], partners: int) -> tuple[pa.ListArray, pa.ListArray]:
+    """Each text's different links, as ``a * partners + b``, and how often it has each: the last tokens of its groups."""
+    a, b = (flat(tokens)[0][np.cumsum(flat(sizes)[0], dtype=np.int64) - 1].astype(np.int64) for tokens, sizes in zip(found, found[2:]))
+    sizes = np.diff(found[2].offsets.to_numpy())
+    span = (a.max(initial=0) + 1) * partners
+    links, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) * span + a * partners + b, return_counts=True)
+    offsets = pa.array(np.append(0, np.cumsum(np.bincount(links // span, minlength=len(sizes)))), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.array(links % span)), pa.ListArray.from_arrays(offsets, pa.array(times, pa.int32()))
+
+
+def count_links(found: DataFrame) -> DataFrame:
+    """(link, n): how many links of the whole corpus hold each pair of ids."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.table({"link": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
+        for batch in batches:
+            own = pa.table({"link": batch.column(0).flatten(), "n": batch.column(1).flatten().cast(pa.int64())})
+            held = pa.concat_tables([held, own]).group_by("link", use_threads=False).aggregate([("n", "sum")])
+            held = pa.table({"link": held["link"], "n": held["n_sum"]})
+        yield from held.to_batches()
+
+    return found.select("links", "times").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+
+
+def link_report(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
+    """doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256 of every row.
 
-    A link's count is how many links of the corpus hold its two ids; ``n_best``
-    counts the links than which their ``b`` id has none more frequent.  As one of
-    two linked tokens ends with the other, an id has no more partners than its
-    token has endings: the pairs are bounded by the vocabularies, not by the corpus.
-    The digest is of the groups as :func:`written`, and empty without tokens.
+    Texts are aligned as by :func:`align`.  A link's count is how many links of the
+    corpus hold its two ids; ``n_best`` counts the links than which their piece has
+    none more frequent.  As one of two linked tokens ends with the other, an id has
+    no more partners than its token has endings: the pairs are bounded by the
+    vocabularies, not by the corpus.  The digest is of the groups as
+    :func:`written`, and empty without tokens.
     """
-    spark, found = found.sparkSession, save(found, "tokens")
-    with rows_at_once(spark, JOINED):
-        counts = link_counts(found).toPandas().sort_values(["a", "b"])
-    best = counts.n == counts.groupby("b").n.transform("max")
-    codes = (counts.a.to_numpy(dtype=np.int64) << 32) + counts.b.to_numpy(dtype=np.int64)
-    most = int(max([0, *counts.a, *counts.b]))
-    shared = spark.sparkContext.broadcast((codes, counts.n.to_numpy(dtype=np.int64), best.to_numpy(dtype=bool)))
+    partners = len(Pieces(pieces).bytes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = [ByteLevel(byte_level), Pieces(pieces)]
+        names = pa.array([f"{i}{end}" for i in range(max(len(side.bytes) for side in sides)) for end in ",|;"], pa.large_string())
+        for batch in small_batches(batches, ROWS):
+            low = 0
+            for found in align_texts(batch.column(1).to_pylist(), sides):
+                sizes = [pa.array(np.diff(x.offsets.to_numpy()), pa.int64()) for x in found[:3]]
+                digests = pa.array([sha256(g).hexdigest() if g else "" for g in written(found, names)], pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(low, len(found[0])), *sizes, digests, *linked(found, partners)],
+                                                 names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links", "times"])
+                low += len(found[0])
+
+    rows = save(docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>, times array<int>"), "links")
+    with rows_at_once(docs.sparkSession, ROWS):
+        counts = count_links(rows).toPandas().sort_values("link")
+    best = counts.n == counts.groupby(counts.link % partners).n.transform("max")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(x.to_numpy() for x in (counts.link, counts.n, best)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, n, best = shared.value
-        names = None
-        for batch in batches:
-            if names is None:
-                top = max([most, *(int(flat(b)[0].max(initial=0)) for b in (batch.column("a"), batch.column("b")))])
-                names = pa.array([f"{i}{end}" for i in range(top + 1) for end in ",|;"], pa.large_string())
-            a, b = linked(batch)
-            at = np.searchsorted(codes, (a.astype(np.int64) << 32) + b)
-            groups = flat(batch.column("a_sizes"))[1]
-            sums = [np.diff(np.append(0, np.cumsum(x))[groups]) for x in (best[at].astype(np.int64), n[at])]
-            sizes = [np.diff(flat(batch.column(c))[1]) for c in ("a", "b", "a_sizes", "a_sizes")]
+        known, n, best = shared.value
+        for batch in small_batches(batches, ROWS):
+            (links, starts), times = flat(batch.column("links")), flat(batch.column("times"))[0].astype(np.int64)
+            at = np.searchsorted(known, links)
+            sums = [pa.array(np.diff(np.append(0, np.cumsum(x[at] * times))[starts]), pa.int64()) for x in (best, n)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (*sizes, *sums)),
-                pa.array([sha256(g).hexdigest() if g else "" for g in written(batch, names)], pa.string())],
+                *(batch.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_groups")), *sums, batch.column("groups_sha256")],
                 names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    kinds = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    with rows_at_once(spark, JOINED):
-        return save(found.mapInArrow(judge, kinds), "links")
+    return rows.mapInArrow(judge, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")

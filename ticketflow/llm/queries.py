@@ -101,8 +101,7 @@ def token_alignment(spark: SparkSession, folder: str, vocabularies: str | None =
     the environment variable TOKENIZER_DIR.
     """
     where = vocabularies or os.environ["TOKENIZER_DIR"]
-    return alignment.judge_links(alignment.align(
-        read(spark, folder, "documents"), f"{where}/byte_bpe_50k.json", f"{where}/piece_bpe_32k.model"))
+    return alignment.link_report(read(spark, folder, "documents"), f"{where}/byte_bpe_50k.json", f"{where}/piece_bpe_32k.model")
 
 
 def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
