@@ -176,8 +176,8 @@ def tile_links(rows: pa.Table, shared: int) -> Iterator[tuple[int, int]]:
     node, label, own = (rows[k].to_numpy() for k in ("node", "label", "own"))
     one_tile = rows["low"][0] == rows["high"][0]
     bins = np.frombuffer(b"".join(rows["bins"].to_pylist()), dtype="<u2").reshape(-1, BINS)
-    sets = rows["grams"].combine_chunks()
-    grams, offsets = sets.flatten().to_numpy(), sets.offsets.to_numpy().astype(np.int64)
+    sets = rows["grams"].combine_chunks()  # sorted as unsigned numbers
+    grams, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy().astype(np.int64)
     offsets, n = offsets - offsets[0], np.diff(offsets)
     names, label = np.unique(label, return_inverse=True)
     main = np.bincount(label).argmax()
