@@ -12,7 +12,7 @@ are plain equi-joins that adaptive execution splits when a key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketflow.functions import claims as C
@@ -57,6 +57,12 @@ def _refusals(decided: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     return decided.where(F.col("outcome") != "ok").select("outcome", *nulls)
 
 
+def in_order(rows: DataFrame, order: list[tuple[str, bool]]) -> DataFrame:
+    """Number the rows of one ticket; they are the whole answer, so one task may hold them."""
+    sorted_by = [F.col(c).desc() if down else F.col(c).asc() for c, down in order]
+    return rows.withColumn("position", F.row_number().over(Window.partitionBy("ticket_id").orderBy(*sorted_by)).cast("int"))
+
+
 def ticket_history(tickets: DataFrame, history: DataFrame, users: DataFrame,
                    requests: DataFrame) -> DataFrame:
     """A ticket's audit trail with authors, newest first, behind the access rule.
@@ -66,7 +72,7 @@ def ticket_history(tickets: DataFrame, history: DataFrame, users: DataFrame,
     """
     decided = access_outcomes(requests, tickets)
     ok = decided.where(F.col("outcome") == "ok").select("ticket_id", "outcome")
-    rows = (number_within(history.join(ok, "ticket_id"), "ticket_id", HISTORY_ORDER)
+    rows = (in_order(history.join(ok, "ticket_id"), HISTORY_ORDER)
             .join(person(users, "user_id", "user"), "user_id", "left"))
     cols = [("position", "int"), ("id", "bigint"), ("action", "string"),
             ("description", "string"), ("user_id", "string"), ("user_name", "string"),
@@ -89,7 +95,7 @@ def ticket_comments(tickets: DataFrame, comments: DataFrame, users: DataFrame,
         (F.coalesce(F.col("include_internal"), F.lit(False)) & F.col("is_admin")).alias("_internal"))
     rows = (distinct_by(comments, "id").join(ok, "ticket_id")
             .where(~F.col("is_internal") | F.col("_internal")))
-    rows = (number_within(rows, "ticket_id", COMMENT_ORDER)
+    rows = (in_order(rows, COMMENT_ORDER)
             .join(person(users, "user_id", "user"), "user_id", "left"))
     cols = [("position", "int"), ("id", "bigint"), ("user_id", "string"), ("user_name", "string"),
             ("user_email", "string"), ("content", "string"), ("is_internal", "boolean"),
