@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.sources.tables import new_output_folder, write_table
 
+
 def distinct_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Collapse rows that repeat a key.
 
@@ -33,8 +34,31 @@ def distinct_tickets(tickets: DataFrame) -> DataFrame:
 
 
 def existing_ids(tickets: DataFrame) -> DataFrame:
-    """One row per ticket id present in the snapshot."""
-    return tickets.select(F.col("id").alias("ticket_id")).distinct()
+    """The ids of the snapshot's tickets, as often as the rows repeat, for semi and anti joins.
+
+    These joins don't mind repeats.  Grouping the ids would leave them laid
+    out by ticket, and adaptive execution splits a hot ticket only if both
+    sides come straight from a shuffle.
+    """
+    return tickets.select(F.col("id").alias("ticket_id"))
+
+
+def owners(tickets: DataFrame) -> DataFrame:
+    """One row per ticket: ``ticket_id`` and ``reporter_id``.
+
+    Grouped by both columns, so that a join on the ticket alone shuffles the
+    rows once more and can split a hot ticket.
+    """
+    return distinct_by(tickets.select(F.col("id").alias("ticket_id"), "reporter_id"), ["ticket_id", "reporter_id"])
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back as a plain table.
+
+    For the side of a join that has one row per key: it loses the layout by
+    that key which grouping gave it, so the other side's hot keys can be split.
+    """
+    return write_table(df, new_output_folder(df.sparkSession, "joined"), "rows")
 
 
 def active(catalog: DataFrame) -> DataFrame:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketflow.functions import claims as C
 from ticketflow.operators.common import (code_lookup, distinct_by, distinct_tickets, existing_ids,
-                                         number_within, person, sort_structs)
-
+                                         number_within, owners, person, sort_structs)
 
 
 # Audit trail order: newest first, larger id first on ties.
@@ -40,11 +39,10 @@ def access_outcomes(requests: DataFrame, tickets: DataFrame) -> DataFrame:
     ``requests`` holds ``req_id``, ``claims`` and ``ticket_id``.
     """
     a = C.actor(F.col("claims"))
-    owners = distinct_tickets(tickets.select("id", "reporter_id")) \
-        .select(F.col("id").alias("ticket_id"), "reporter_id", F.lit(True).alias("_found"))
+    found = owners(tickets).withColumn("_found", F.lit(True))
     r = (requests.withColumn("actor_id", a["actor_id"])
          .withColumn("is_admin", C.is_admin(a["role"]))
-         .join(owners, "ticket_id", "left"))
+         .join(found, "ticket_id", "left"))
     owner = F.coalesce(F.col("reporter_id") == F.col("actor_id"), F.lit(False))
     outcome = (F.when(F.col("_found").isNull(), F.lit("not_found"))
                .when(F.col("is_admin") | owner, F.lit("ok"))
@@ -109,10 +107,8 @@ def visible_comments_for_owners(tickets: DataFrame, comments: DataFrame) -> Data
     Readers are treated as non-administrators, so internal comments are never
     included, even ones the reporter wrote.
     """
-    owners = distinct_tickets(tickets.select("id", "reporter_id")).select(
-        F.col("id").alias("ticket_id"), F.col("reporter_id").alias("reader_id"))
     public = distinct_by(comments.where(~F.col("is_internal")), "id")
-    return (public.join(owners, "ticket_id")
+    return (public.join(owners(tickets).withColumnRenamed("reporter_id", "reader_id"), "ticket_id")
             .select("reader_id", "ticket_id", F.col("id").alias("comment_id"), "user_id",
                     "content", "created_at"))
 
@@ -124,10 +120,9 @@ def ticket_detail_requests(requests: DataFrame, users: DataFrame, tickets: DataF
     unknown user has no role.
     """
     roles = users.select(F.col("id").alias("user_id"), C.is_admin(F.lower("role")).alias("_admin"))
-    owners = distinct_tickets(tickets.select("id", "reporter_id")).select(
-        F.col("id").alias("ticket_id"), "reporter_id", F.lit(True).alias("_found"))
+    found = owners(tickets).withColumn("_found", F.lit(True))
     r = (requests.select("user_id", "ticket_id").distinct()
-         .join(roles, "user_id", "left").join(owners, "ticket_id", "left"))
+         .join(roles, "user_id", "left").join(found, "ticket_id", "left"))
     outcome = (F.when(F.col("_found").isNull(), F.lit("not_found"))
                .when(F.coalesce(F.col("_admin"), F.lit(False))
                      | F.coalesce(F.col("reporter_id") == F.col("user_id"), F.lit(False)),
@@ -145,14 +140,12 @@ def nest_children(tickets: DataFrame, history: DataFrame, comments: DataFrame) -
     """Per distinct ticket: its history ids newest first and comment ids oldest first.
 
     Each child table is aggregated on its own before the join (a map-side
-    partial ``collect_list`` per ticket), so the two lists never multiply.
+    partial ``collect_list`` per ticket), so the two lists never multiply and
+    no join meets a hot ticket's rows.  Rows of missing tickets find no partner.
     """
-    ids = existing_ids(tickets)
-    h = (history.join(ids, "ticket_id", "left_semi")
-         .groupBy("ticket_id")
-         .agg(F.collect_list(F.struct("changed_at", "id")).alias("h")))
+    ids = existing_ids(tickets).distinct()
+    h = history.groupBy("ticket_id").agg(F.collect_list(F.struct("changed_at", "id")).alias("h"))
     c = (distinct_by(comments.select("id", "ticket_id", "created_at"), "id")
-         .join(ids, "ticket_id", "left_semi")
          .groupBy("ticket_id")
          .agg(F.collect_list(F.struct("created_at", "id")).alias("c")))
     out = ids.join(h, "ticket_id", "left").join(c, "ticket_id", "left")
@@ -178,16 +171,14 @@ def ticket_documents(tickets: DataFrame, statuses: DataFrame, priorities: DataFr
     """
     t = distinct_tickets(tickets)
     names = users.select(F.col("id").alias("user_id"), F.col("full_name").alias("user_name"))
-    ids = existing_ids(tickets)
 
     h_entry = F.struct("id", "action", "description", "user_id", "user_name", "old_value",
                        "new_value", "changed_at")
-    h = (history.join(ids, "ticket_id", "left_semi").join(names, "user_id", "left")
+    h = (history.join(names, "user_id", "left")
          .groupBy("ticket_id").agg(F.collect_list(h_entry).alias("history")))
     c_entry = F.struct("id", "user_id", "user_name", "content", "is_internal", "created_at",
                        "updated_at")
-    c = (distinct_by(comments, "id").join(ids, "ticket_id", "left_semi")
-         .join(names, "user_id", "left")
+    c = (distinct_by(comments, "id").join(names, "user_id", "left")
          .groupBy("ticket_id").agg(F.collect_list(c_entry).alias("comments")))
 
     def who(fk: str, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketflow import schemas as S
-from ticketflow.operators.common import distinct_by, existing_ids
+from ticketflow.operators.common import distinct_by, existing_ids, owners
 
 TITLE_MAX = 200
 
@@ -157,8 +157,8 @@ def check_targets(commands: DataFrame, tickets: DataFrame, users: DataFrame) ->
     """Per non-create seq: does its ticket exist in the snapshot, and (assign only) its assignee."""
     c = distinct_by(commands.select("seq", "op", "ticket_id", "assignee_id"), "seq") \
         .where(F.col("op") != "create")
-    found = existing_ids(tickets).withColumn("_t", F.lit(True))
-    people = users.select(F.col("id").alias("assignee_id")).distinct().withColumn("_u", F.lit(True))
+    found = owners(tickets).select("ticket_id", F.lit(True).alias("_t"))
+    people = users.select(F.col("id").alias("assignee_id"), F.lit(True).alias("_u"))
     out = c.join(found, "ticket_id", "left").join(people, "assignee_id", "left")
     known = F.coalesce(F.col("_u"), F.lit(False)) & F.coalesce(F.col("assignee_id") != "", F.lit(False))
     assignee = F.when(F.col("op") == "assign", known)

@@ -115,8 +115,8 @@ def busiest_ticket_request(tickets: DataFrame, children: DataFrame,
                            include_internal: bool = False) -> DataFrame:
     """A one-row request: the reporter of the existing ticket with the most child rows
     (smallest id on ties) asking about that ticket."""
-    counts = (children.join(existing_ids(tickets), "ticket_id", "left_semi")
-              .groupBy("ticket_id").agg(F.count(F.lit(1)).alias("n")))
+    counts = (children.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("n"))
+              .join(existing_ids(tickets), "ticket_id", "left_semi"))
     top = counts.orderBy(F.col("n").desc(), F.col("ticket_id")).limit(1)
     owner = distinct_by(tickets.select(F.col("id").alias("ticket_id"), "reporter_id"), "ticket_id")
     return (top.join(owner, "ticket_id")

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps, adaptive execution with
-# partition coalescing and skew-join splitting, Arrow transfer for the few
-# pandas steps.
+# partition coalescing and skew-join splitting (also where a later grouping
+# then needs a shuffle of its own), Arrow transfer for the few pandas steps.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
