@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketflow.operators import documents, reports, similarity, suggest
-from ticketflow.sources.tables import new_output_folder, read_table, table_path
+from ticketflow.operators import documents, probing, reports, search, similarity, suggest, versions
+from ticketflow.sources.tables import new_output_folder, read_table, table_path, write_table
 
 
 # Timestamps in exported JSON keep their microseconds and UTC offset.
@@ -125,3 +125,22 @@ def assignee_response_times(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_building_report(spark: SparkSession, folder: str) -> DataFrame:
     """Tickets opened, resolved and still open, per month and building."""
     return reports.monthly_building_report(*_t(spark, folder, "tickets", "locations", "history"))
+
+
+def ticket_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write every state each ticket has been in as a table, so that any past moment can be reported on."""
+    names = ("tickets", "history", "priorities", "categories", "locations", "users")
+    out = target or new_output_folder(spark, "ticket_versions")
+    return write_table(versions.ticket_versions(*_t(spark, folder, *names)), out, "versions", sort_within=["ticket_id", "version"])
+
+
+def detect_ticket_probing(spark: SparkSession, folder: str, hours: float = 24, min_tickets: int = 3) -> DataFrame:
+    """Callers who tried several tickets of other people within a short time."""
+    return probing.ticket_probing(*_t(spark, folder, "commands", "tickets"), hours, min_tickets)
+
+
+def build_search_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the word index of tickets and comments, in order of words, so that a search reads only its own words."""
+    index = search.word_index(*_t(spark, folder, "tickets", "comments")).repartitionByRange("word", "ticket_id")
+    out = target or new_output_folder(spark, "build_search_index")
+    return write_table(index, out, "words", sort_within=["word", "ticket_id"])

@@ -1,4 +1,4 @@
-"""Jobs that split or rewrite a whole store: archiving old tickets, and a copy without identities."""
+"""Jobs that split or rewrite a whole store: archiving old tickets, a copy without identities, and people's own data."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketflow.operators import archive, pseudonyms
+from ticketflow.operators import archive, personal, pseudonyms
 from ticketflow.sources.tables import new_output_folder, read_table, write_table
 
 
@@ -50,3 +50,16 @@ def pseudonymize_store(spark: SparkSession, folder: str, target: str | None = No
             df = pseudonyms.mask_texts(df, pseudonyms.TEXT_COLUMNS[name], [r.name for r in names.where(F.col("part") == part).collect()])
         write_table(df, out, name)
     return pseudonyms.person_key(tables, secret)
+
+
+def export_personal_data(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write everything the store holds under each person's id; returns an overview of it.
+
+    Each table lies in order of people, so that one person's records are read
+    without the rest, and no record shows anyone else's id.
+    """
+    out, exported = target or new_output_folder(spark, "export_personal_data"), {}
+    for name in personal.RELATIONS:
+        records = personal.records_of_people(name, read_table(spark, folder, name))
+        exported[name] = write_table(records.repartitionByRange("person_id", "id"), out, name, sort_within=["person_id", "id"])
+    return personal.overview(exported)
