@@ -16,3 +16,10 @@ def test_matches_reference_sql(spark, request, folder, name):
     path = request.getfixturevalue(folder)
     job = plans.job(name)
     assert_same(job(spark, path), path, reference.load(name))
+
+
+@pytest.mark.parametrize("name", ["ticket_versions", "detect_ticket_probing"])
+def test_matches_reference_sql_in_many_ranges(spark, many_ranges, odd, name):
+    got = plans.job(name)(spark, odd)
+    assert got.count() > 0
+    assert_same(got, odd, reference.load(name))

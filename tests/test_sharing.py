@@ -92,3 +92,15 @@ def test_pseudonyms_are_keyed_hashes(spark):
     row = spark.sql("select 'est-1' id, cast(null as string) none").select(
         pseudonyms.pseudonym(F.col("id"), "k"), pseudonyms.pseudonym(F.col("none"), "k")).first()
     assert tuple(row) == (hmac.new(b"k", b"est-1", hashlib.sha256).hexdigest(), None)
+
+
+def test_personal_data_shows_nobody_else(spark, odd, tmp_path):
+    found = sharing.export_personal_data(spark, odd, str(tmp_path)).collect()
+    assert {r.relation for r in found} == {"self", "reporter", "assignee", "author"}
+    for name, columns in pseudonyms.PERSON_COLUMNS.items():
+        written = spark.read.parquet(str(tmp_path / f"{name}.parquet"))
+        assert written.count() == sum(r.source == name for r in found) and "storage_path" not in written.columns
+        for c in columns:
+            assert not written.where(F.col(c) != F.col("person_id")).count()
+        kept = [c for c in read_table(spark, odd, name).columns if c not in (*columns, "storage_path")]
+        assert rows(written.select(*kept).distinct()) == rows(read_table(spark, odd, name).select(*kept).distinct())

@@ -43,8 +43,7 @@ def test_stream_apply_equals_batch_apply(spark, odd):
     assert spark_rows(current.users) == spark_rows(batch.tables.users.select(*S.USERS.columns))
     assert current.history.count() == batch.tables.history.count()
     assert spark_rows(current.comments) == spark_rows(batch.tables.comments)
-    folders = streaming.current_folders(spark, odd, root)
-    assert folders["statuses"] == odd
+    assert all(odd in path for path in current.statuses.inputFiles()), "an unchanged table was copied"
 
     again = streams.stream_commands(spark, odd, root=root, source=landing)
     assert spark_rows(again) == spark_rows(tickets)
@@ -53,9 +52,9 @@ def test_stream_apply_equals_batch_apply(spark, odd):
 def test_commands_may_arrive_out_of_order(spark, odd):
     landing, commands = _split_log(spark, odd)
     root = tempfile.mkdtemp(prefix="reverse-", dir="/tmp")
-    for part in (1, 2, 0, 1):  # the last one is a redelivery
+    for batch_id, part in enumerate((1, 2, 0, 1)):  # the last one is a redelivery
         batch = spark.read.schema(S.COMMANDS.schema).parquet(f"{landing}/part={part}")
-        streaming.apply_batch(spark, odd, root, batch, len(list(pathlib.Path(root, "_commits").glob("batch_id=*"))))
+        streaming.apply_batch(spark, odd, root, batch, batch_id)
     current = streaming.current_store(spark, odd, root)
     expected = apply_commands(load_store(spark, odd), commands).tables
     assert spark_rows(current.tickets) == spark_rows(expected.tickets.select(*S.TICKETS.columns))

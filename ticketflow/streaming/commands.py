@@ -6,26 +6,20 @@ Two streaming jobs read command files as they land in a folder:
   quarantine or a pass-through table.  It uses the exactly-once Parquet file
   sink (its metadata log ignores files of an unfinished batch), and a
   streaming ``dropDuplicates`` on seq, so a restart never duplicates rows.
-* :func:`start_apply` keeps the ticket store current.  Each micro-batch is
-  applied with the batch replay on top of the last committed store version;
-  only the tables the batch changed are written, to a new version folder,
-  and the one-row commit record of the batch maps every table to the
-  folder holding its current copy, so a retried batch is a no-op and an
-  untouched table is never copied.  State lives in the tables, not in the
-  state store, because a command touches both ticket and user keys and a
-  ticket can reopen at any time.  Commands may arrive out of seq order: one
-  that belongs before the last applied seq rewinds the store to the latest
-  version before it, and everything received since is applied again.  Only
-  a seq already received is dropped.
-  After every batch the per-status backlog counts are updated from the
-  tickets the batch touched, never by rescanning the store.
+* :func:`start_apply` keeps the ticket store current.  Each micro-batch adds its
+  commands to one table of everything received and applies that table to the
+  snapshot with the batch replay.  The replay orders commands by seq and counts
+  a repeated seq once, so late commands, redeliveries and retried batches need
+  no handling of their own, and the store always equals the batch apply.  A
+  batch costs one replay of the log since the snapshot: give a long stream
+  large batches.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -35,20 +29,11 @@ from ticketflow.functions import claims as C
 from ticketflow.operators.common import distinct_tickets
 from ticketflow.operators.replay import apply_commands
 from ticketflow.operators.validation import command_errors
-from ticketflow.sources.tables import Tables, path_exists, read_table, table_path, write_store, write_table
+from ticketflow.sources.tables import Tables, load_store, path_exists, read_table, write_store
 
-COMMIT_SCHEMA = ("batch_id bigint, folder string, first_seq bigint, last_seq bigint, hw_tickets bigint, "
-                 "hw_history bigint, hw_comments bigint, tables map<string,string>")
-
-# The tables each kind of accepted command changes.
-CHANGES = {
-    "create": ("tickets", "history"),
-    "update": ("tickets", "history"),
-    "assign": ("tickets", "history"),
-    "set_status": ("tickets", "history"),
-    "comment": ("comments", "history"),
-    "delete": ("tickets", "history", "comments", "attachments"),
-}
+#: The tables that commands change; catalogs stay those of the snapshot.
+CHANGING = ("users", "tickets", "history", "comments", "attachments")
+STORES = "batch_id bigint, folder string"
 
 
 def read_command_stream(spark: SparkSession, source: str,
@@ -110,134 +95,20 @@ def quarantined(spark: SparkSession, target: str) -> DataFrame:
     return routed.where(F.col("route") == "quarantine").select("seq", "op", "reason")
 
 
-def _commits(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/_commits"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
-
-
-def latest_commit(spark: SparkSession, root: str):
-    """The commit record of the last applied batch, or None."""
-    commits = _commits(spark, root)
-    if commits is None:
-        return None
-    return commits.orderBy(F.col("batch_id").desc()).first()
-
-
-def _backlog(tickets: DataFrame) -> DataFrame:
-    return (distinct_tickets(tickets.select("id", "status_id"))
-            .groupBy("status_id").agg(F.count(F.lit(1)).alias("tickets")))
-
-
-def _folders(last, snapshot: str) -> dict[str, str]:
-    """Table -> folder of its current copy, from a commit record (or the snapshot)."""
-    folders = {name: snapshot for name in S.STORE}
-    if last is not None and last["tables"]:
-        folders.update(last["tables"])
-    return folders
-
-
-def _store_of(spark: SparkSession, folders: dict[str, str]) -> Tables:
-    return Tables(**{name: read_table(spark, folders[name], name) for name in S.STORE})
-
-
-def _received(spark: SparkSession, commits: DataFrame | None) -> DataFrame:
-    """The commands that the given batches brought."""
-    paths = [table_path(r["folder"], "commands") for r in commits.select("folder").collect()] if commits is not None else []
-    return spark.read.schema(S.COMMANDS.schema).parquet(*paths) if paths else spark.createDataFrame([], S.COMMANDS.schema)
-
-
-def _version_before(commits: DataFrame, seq: int):
-    """The latest commit that holds every command received so far below some point before ``seq``.
-
-    A commit is out of date once a later batch brought a seq below its last one.
-    """
-    later = Window.orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
-    next_first = F.least(F.coalesce(F.min("first_seq").over(later), F.lit(seq)), F.lit(seq))
-    return (commits.withColumn("next_first", next_first).where(F.col("last_seq") < F.col("next_first"))
-            .orderBy(F.col("batch_id").desc()).first())
-
-
-def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame,
-                batch_id: int) -> None:
-    """Apply one micro-batch of commands on top of the last committed store version."""
-    commits = _commits(spark, root)
-    if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count():
-        return
-    last = latest_commit(spark, root)
-    out = f"{root}/versions/{batch_id:09d}-{uuid.uuid4().hex[:12]}"
-    if last is not None and last["last_seq"] is not None:
-        behind = batch.where(F.col("seq") <= last["last_seq"])
-        batch = batch.where(F.col("seq") > last["last_seq"]).unionByName(
-            behind.join(_received(spark, commits).select("seq"), "seq", "left_anti").select(*batch.columns))
-    fresh = write_table(batch.select(*S.COMMANDS.columns), out, "commands")
-    first_seq = fresh.agg(F.min("seq")).first()[0]
-    if last is not None and first_seq is not None and first_seq <= (last["last_seq"] or -1):
-        last = _version_before(commits, first_seq)
-        since = commits if last is None else commits.where(F.col("batch_id") > last["batch_id"])
-        fresh = fresh.unionByName(_received(spark, since))
-    folders = _folders(last, snapshot)
-    last_seq = last["last_seq"] if last else None
-    hw = {"tickets": last["hw_tickets"], "history": last["hw_history"],
-          "comments": last["hw_comments"]} if last else None
-
-    store = _store_of(spark, folders)
-    applied = apply_commands(store, fresh, hw)
-    applied.outcomes.write.mode("errorifexists").parquet(table_path(out, "outcomes"))
-    outcomes = spark.read.schema(applied.outcomes.schema).parquet(table_path(out, "outcomes"))
-    accepted = [r["op"] for r in outcomes.where(F.col("outcome") == "ok")
-                .select("op").distinct().collect()]
-    changed = sorted({t for op in accepted for t in CHANGES.get(op, ())}
-                     | ({"users"} if outcomes.where(F.col("actor_id").isNotNull()).limit(1).count()
-                        else set()))
-    written = write_store(applied.tables, out, tuple(changed))
-    applied.audit.write.mode("errorifexists").parquet(table_path(out, "audit"))
-    for name in changed:
-        folders[name] = out
-
-    # Backlog per status: previous counts plus the moves of the touched tickets.
-    previous_backlog = folders.get("backlog")
-    if previous_backlog and path_exists(spark, table_path(previous_backlog, "backlog")):
-        previous = spark.read.schema("status_id int, tickets bigint").parquet(
-            table_path(previous_backlog, "backlog"))
-    else:
-        previous = _backlog(store.tickets)
-    touched = (applied.changed.select("id")
-               .unionByName(applied.created.select("id"))
-               .unionByName(applied.deleted.select(F.col("ticket_id").alias("id"))).distinct())
-    old = (distinct_tickets(store.tickets.select("id", "status_id")).join(touched, "id", "left_semi")
-           .select("status_id", F.lit(-1).alias("d")))
-    new = (distinct_tickets(written.tickets.select("id", "status_id")).join(touched, "id", "left_semi")
-           .select("status_id", F.lit(1).alias("d")))
-    backlog = (previous.select("status_id", F.col("tickets").alias("d"))
-               .unionByName(old).unionByName(new)
-               .groupBy("status_id").agg(F.sum("d").cast("bigint").alias("tickets"))
-               .where(F.col("tickets") != 0))
-    backlog.write.mode("errorifexists").parquet(table_path(out, "backlog"))
-    folders["backlog"] = out
-
-    def top(*values):
-        present = [v for v in values if v is not None]
-        return max(present) if present else None
-
-    prev = (last["hw_tickets"], last["hw_history"], last["hw_comments"]) if last else (None,) * 3
-    record = (batch_id, out, first_seq, top(last_seq, fresh.agg(F.max("seq")).first()[0]),
-              top(prev[0], store.tickets.agg(F.max("id")).first()[0],
-                  applied.created.agg(F.max("id")).first()[0]),
-              top(prev[1], store.history.agg(F.max("id")).first()[0],
-                  applied.audit.agg(F.max("id")).first()[0]),
-              top(prev[2], store.comments.agg(F.max("id")).first()[0],
-                  applied.comments.agg(F.max("id")).first()[0]),
-              folders)
-    spark.createDataFrame([record], COMMIT_SCHEMA).write.mode("errorifexists").parquet(
-        f"{root}/_commits/batch_id={batch_id}")
+def apply_batch(spark: SparkSession, snapshot: str, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch to the commands received and write the store that they lead to."""
+    received = f"{root}/received"
+    batch.select(*S.COMMANDS.columns).write.mode("append").parquet(received)
+    commands = spark.read.schema(S.COMMANDS.schema).parquet(received)
+    folder = f"{root}/stores/{batch_id:09d}-{uuid.uuid4().hex[:12]}"
+    write_store(apply_commands(load_store(spark, snapshot), commands).tables, folder, CHANGING)
+    spark.createDataFrame([(batch_id, folder)], STORES).write.mode("append").parquet(f"{root}/written")
 
 
 def start_apply(spark: SparkSession, snapshot: str, source: str, root: str,
                 max_files_per_trigger: int | None = None,
                 available_now: bool = True) -> StreamingQuery:
-    """Keep a store current from a command stream; versions and commits go under ``root``."""
+    """Keep a store current from a command stream; commands and stores are written under ``root``."""
     stream = read_command_stream(spark, source, max_files_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: apply_batch(spark, snapshot, root, df, batch_id))
@@ -246,25 +117,18 @@ def start_apply(spark: SparkSession, snapshot: str, source: str, root: str,
     return writer.start()
 
 
-def current_folders(spark: SparkSession, snapshot: str, root: str) -> dict[str, str]:
-    """Table -> folder of its current copy after the last committed batch."""
-    return _folders(latest_commit(spark, root), snapshot)
-
-
-def current_store(spark: SparkSession, snapshot: str, root: str):
-    """The store after the last committed batch."""
-    return _store_of(spark, current_folders(spark, snapshot, root))
+def current_store(spark: SparkSession, snapshot: str, root: str) -> Tables:
+    """The store after the last batch; the snapshot if there was none."""
+    store = load_store(spark, snapshot)
+    if not path_exists(spark, f"{root}/written"):
+        return store
+    last = spark.read.schema(STORES).parquet(f"{root}/written").orderBy(F.col("batch_id").desc()).first()
+    return store.with_(**{name: read_table(spark, last["folder"], name) for name in CHANGING})
 
 
 def current_backlog(spark: SparkSession, snapshot: str, root: str) -> DataFrame:
-    """Ticket counts per status code of the current store version (null code: dangling id)."""
-    folders = current_folders(spark, snapshot, root)
-    store = _store_of(spark, folders)
-    if "backlog" in folders:
-        counts = spark.read.schema("status_id int, tickets bigint").parquet(
-            table_path(folders["backlog"], "backlog"))
-    else:
-        counts = _backlog(store.tickets)
+    """Ticket counts per status code of the current store (null code: dangling id)."""
+    store = current_store(spark, snapshot, root)
     codes = store.statuses.select(F.col("id").alias("status_id"), F.col("code").alias("status_code"))
-    return (counts.join(codes, "status_id", "left").groupBy("status_code")
-            .agg(F.sum("tickets").cast("bigint").alias("tickets")))
+    return (distinct_tickets(store.tickets.select("id", "status_id")).groupBy("status_id").agg(F.count("*").alias("n"))
+            .join(codes, "status_id", "left").groupBy("status_code").agg(F.sum("n").alias("tickets")))
