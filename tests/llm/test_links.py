@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from hashlib import sha256
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 
 from ticketflow.llm import alignment, minhash, queries, resampling
@@ -60,6 +61,17 @@ def test_similar_texts_lose_no_link(spark, monkeypatch, odd_rows, tile):
     assert got == {i: (len(sets[i]), root) for i, root in plain_groups(sets).items()}
 
 
+def test_texts_meet_the_largest_group_after_it_took_another_label():
+    """Text 2 joins the largest group (1, 10, 11) and then 3; text 5 is like 1 alone."""
+    sets = {1: [(0, 100)], 10: [(0, 91), (500, 509)], 11: [(0, 92), (510, 518)], 2: [(0, 92), (300, 308)],
+            3: [(0, 84), (300, 308), (400, 408)], 5: [(8, 100), (200, 208)]}
+    labels = [1, 1, 1, 2, 3, 5]
+    same = [0] * len(sets)
+    rows = pa.table({"node": list(sets), "label": labels, "own": same, "low": same, "high": same, "bins": [bytes(2 * minhash.BINS)] * len(sets),
+                     "grams": [[x for part in parts for x in range(*part)] for parts in sets.values()]})
+    assert {frozenset(map(int, link)) for link in minhash.tile_links(rows, 85)} == {frozenset(x) for x in [(1, 2), (2, 3), (1, 5)]}
+
+
 def test_odd_rows_of_similar_texts(spark, odd_docs, odd_rows, no_docs):
     assert minhash.similar_texts(odd_docs).count() == len(odd_rows)
     assert minhash.similar_texts(no_docs).count() == 0

@@ -180,10 +180,11 @@ def tile_links(rows: pa.Table, shared: int) -> Iterator[tuple[int, int]]:
     grams, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy().astype(np.int64)
     offsets, n = offsets - offsets[0], np.diff(offsets)
     names, label = np.unique(label, return_inverse=True)
-    main = np.bincount(label).argmax()
-    # Every pair across groups has a member outside the largest one.
-    for i in np.flatnonzero(label != main):
-        apart = (label != label[i]) & ((label == main) | (node > node[i])) & (100 * np.minimum(n, n[i]) >= shared * np.maximum(n, n[i]))
+    # Every pair across groups has a member outside the largest one.  That group may grow or take
+    # another's label on the way, but its members stay those that no turn of their own compares.
+    largest = label == np.bincount(label).argmax()
+    for i in np.flatnonzero(~largest):
+        apart = (label != label[i]) & (largest | (node > node[i])) & (100 * np.minimum(n, n[i]) >= shared * np.maximum(n, n[i]))
         if not one_tile:
             apart &= own != own[i]
         j = np.flatnonzero(apart)
