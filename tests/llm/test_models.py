@@ -124,3 +124,9 @@ def test_licences_are_found_in_headers_and_licence_files(spark):
     rows = [(path, text) for path, (text, _) in files.items()]
     found = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {path: licence for path, (_, licence) in files.items()}
+
+
+def test_passages_of_files_with_one_path_stay_apart(spark):
+    rows = [("a/x", "Released under the MIT License."), ("a/x", "The license that was released for MIT is kept under many other words of this long line on gardens")]
+    found = licences.scan_licences(spark.createDataFrame(rows, "path string, text string"), similar=0.9).collect()
+    assert [(r.licence, r.similarity) for r in found] == [("MIT", 1.0)] * 2

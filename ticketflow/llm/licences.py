@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,22 +101,41 @@ def telling_terms(vectors: list[tuple], idf: dict[str, float], similar: float) -
     return sorted(telling)
 
 
+def squares(ordered: Column, weight: Callable[[Column], Column]) -> Column:
+    """The sum of (count x weight)^2 over the distinct terms of a sorted array."""
+
+    def add(held: Column, term: Column) -> Column:
+        nth = F.when(held["term"] == term, held["nth"] + 1).otherwise(1)
+        # 1 + 3 + 5 + ... + (2n - 1) is n squared.
+        return F.struct(term.alias("term"), nth.alias("nth"), (held["sum"] + (2 * nth - 1) * weight(term) ** 2).alias("sum"))
+
+    none = F.struct(F.lit("").alias("term"), F.lit(0).alias("nth"), F.lit(0.0).alias("sum"))
+    return F.aggregate(ordered, none, add, lambda held: held["sum"])
+
+
 def own_notices(files: DataFrame, notices: dict[str, list[str]], similar: float) -> DataFrame:
-    """path, licence and similarity of the passage of each file that is most like a notice."""
-    spark = files.sparkSession
+    """path, licence and similarity of the passage of each file that is most like a notice.
+
+    A passage is no nearer to any notice than to its own notice terms.  Its length
+    and theirs are added up where it is found, and only passages that may be
+    ``similar`` are compared with each notice.
+    """
     idf, other, vectors = notice_weights(files, notices)
     telling = rf"(?i)\b({'|'.join(telling_terms(vectors, idf, similar))})\b"
-    passage = files.where(F.col("text").rlike(telling)).select("path", F.posexplode(passages(F.col("text"))).alias("at", "passage"))
-    passage = passage.where(F.col("passage").rlike(telling)).select("path", "at", F.explode(terms(F.col("passage"))).alias("term"))
-    weight = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
-    passage = save(passage.groupBy("path", "at", "term").count().withColumn(
-        "weight", F.col("count") * F.coalesce(F.element_at(weight, F.col("term")), F.lit(other))), "terms")
-    norm = passage.groupBy("path", "at").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    notice = spark.createDataFrame(vectors, "notice int, licence string, term string, part double")
-    dots = (passage.join(F.broadcast(notice), "term").groupBy("path", "at", "notice", "licence")
-            .agg(F.sum(F.col("weight") * F.col("part")).alias("dot")))
+    weights = F.create_map(*[F.lit(x) for pair in idf.items() for x in pair])
+    passage = files.where(F.col("text").rlike(telling)).select("path", F.explode(passages(F.col("text"))).alias("passage"))
+    passage = (passage.where(F.col("passage").rlike(telling)).select("path", F.sort_array(terms(F.col("passage"))).alias("terms"))
+               .select("path", F.filter("terms", lambda t: t.isin(*idf)).alias("known"), F.filter("terms", lambda t: ~t.isin(*idf)).alias("rest"))
+               .select("path", "known", squares(F.col("known"), lambda t: F.element_at(weights, t)).alias("near"),
+                       squares(F.col("rest"), lambda t: F.lit(other)).alias("far"), F.monotonically_increasing_id().alias("at")))
+    # The bound is a little lower than exact, as sums of doubles depend on their order.
+    able = passage.where(F.col("near") >= (similar ** 2 - 1e-9) * (F.col("near") + F.col("far")))
+    notice = files.sparkSession.createDataFrame([(k, name, t, part * idf[t]) for k, name, t, part in vectors],
+                                                "notice int, licence string, term string, part double")
+    dots = (able.select("path", "at", F.sqrt(F.col("near") + F.col("far")).alias("norm"), F.explode("known").alias("term"))
+            .join(F.broadcast(notice), "term").groupBy("path", "at", "norm", "notice", "licence").agg(F.sum("part").alias("dot")))
     best = F.max(F.struct(F.round(F.col("dot") / F.col("norm"), 6).alias("similarity"), F.col("licence"))).alias("best")
-    return (dots.join(norm, ["path", "at"]).where(F.col("dot") >= similar * F.col("norm"))
+    return (dots.where(F.col("dot") >= similar * F.col("norm"))
             .groupBy("path").agg(best).select("path", "best.licence", "best.similarity"))
 
 
