@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketflow import schemas as S
 from ticketflow.plans import changes, checks
+from ticketflow.sources import ingest
 from ticketflow.sources.tables import read_table
 
 
@@ -105,3 +106,17 @@ def test_single_result_jobs_write_only_their_result(spark, sf001, job, table):
     target = _new_folder()
     assert job(spark, sf001, target=target).count() > 0
     assert os.listdir(target) == [f"{table}.parquet"]
+
+
+def test_only_rows_with_repeated_keys_move_on_ingest(spark):
+    """Rows with a key of their own keep their stored order; the others are still labelled right."""
+    ids = list(range(300, 0, -1))
+    known = {"id": "bigint", "ticket_id": "bigint", "action": "string"}
+    made_up = [(i, i % 5, "a") for i in ids] + [(400, 1, "a"), (400, 1, "a"), (500, 1, "a"), (500, 1, "b"), (None, 1, "a"), (None, 1, "a"), (None, None, "a")]
+    rows = spark.createDataFrame(made_up, ", ".join(map(" ".join, known.items()))).select(
+        *[F.col(f.name) if f.name in known else F.lit(None).cast(f.dataType).alias(f.name) for f in S.HISTORY.schema.fields])
+    found = ingest.label_rows("history", rows, {"tickets": spark.range(1, 5)}).collect()
+    assert [r.id for r in found if r.id and r.id <= 300] == ids
+    assert sorted((r.id or 0, r.action) for r in found if not r.id or r.id > 300) == [(0, "a"), (0, "a"), (400, "a"), (500, "a"), (500, "b")]
+    assert {r.id for r in found if "duplicate_key" in r["_rules"]} == {500}
+    assert {r.id for r in found if "ticket_id_dangling" in r["_rules"]} == {i for i in ids if i % 5 == 0}

@@ -37,32 +37,47 @@ def _rules(pairs: list[tuple[Column, str]]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for c, n in pairs])))
 
 
+def _small(df: DataFrame) -> DataFrame:
+    """``df`` written and read back, so that joins know its size and can broadcast it."""
+    return write_table(df, new_output_folder(df.sparkSession, "ingest_keys"), "rows")
+
+
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``df``, with ``_dup``: whether another distinct row has the same key.
+
+    A row whose key occurs once is distinct.  Only keys are counted over the
+    whole table; full rows are compared where a key is missing or repeated.
+    """
+    named = df.where(F.col(key).isNotNull())
+    often = _small(named.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key))
+    several = named.join(often, key, "left_semi").distinct()
+    repeated = _small(several.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key, F.lit(True).alias("_dup")))
+    return (named.join(often, key, "left_anti").withColumn("_dup", F.lit(False))
+            .unionByName(df.where(F.col(key).isNull()).distinct().withColumn("_dup", F.lit(False)))
+            .unionByName(several.join(repeated, key, "left").withColumn("_dup", F.coalesce("_dup", F.lit(False)))))
+
+
 def label_rows(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
     """Distinct rows of one table with a ``_rules`` array of the rules each breaks."""
     spec = S.ALL[name]
-    rows = df.distinct()
+    key = spec.key
+    labelled = distinct_rows(df, key)
+    checks = [(F.col(c).isNull(), f"{c}_missing") for c in spec.required]
     if name == "commands":
-        checks = [(F.col(c).isNull(), f"{c}_missing") for c in spec.required]
         checks.append((F.col("op").isNotNull() & ~F.col("op").isin(*S.COMMAND_OPS), "unknown_op"))
-        return rows.withColumn("_rules", _rules(checks))
+        return labelled.drop("_dup").withColumn("_rules", _rules(checks))
 
-    key = spec.key
-    checks = [(F.col(c).isNull(), f"{c}_missing") for c in spec.required]
     checks += [(F.length(c) > n, f"{c}_length") for c, n in spec.lengths.items()]
-    # A key held by more than one distinct row: counted per key (partial
-    # aggregate), then joined back; adaptive execution splits a hot key.
-    repeated = (rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select(key, F.lit(True).alias("_dup")))
-    labelled = rows.join(repeated, key, "left")
-    checks.append((F.coalesce(F.col("_dup"), F.lit(False)), "duplicate_key"))
+    checks.append((F.col("_dup"), "duplicate_key"))
     for (table, column), target in REFERENCES.items():
         if table != name:
             continue
-        ids = raw[target].select(F.col("id").alias(column)).distinct() \
-            .withColumn(f"_ok_{column}", F.lit(True))
-        labelled = labelled.join(ids, column, "left")
-        checks.append((F.col(column).isNotNull() & F.col(f"_ok_{column}").isNull(),
-                       f"{column}_dangling"))
+        # Ids without a target are few, unlike the rows that would have to meet their targets.
+        dangling = _small(df.where(F.col(column).isNotNull()).select(column).distinct()
+                          .join(raw[target].select(F.col("id").alias(column)), column, "left_anti")
+                          .withColumn(f"_no_{column}", F.lit(True)))
+        labelled = labelled.join(dangling, column, "left")
+        checks.append((F.col(f"_no_{column}").isNotNull(), f"{column}_dangling"))
     out = labelled.withColumn("_rules", _rules(checks))
     return out.select(*spec.columns, "_rules")
 
