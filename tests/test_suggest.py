@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -53,3 +54,14 @@ def test_every_uncategorized_ticket_gets_an_active_category(spark, sf01):
     active = read_table(spark, sf01, "categories").where("active").select(
         F.col("id").alias("category_id"))
     assert got.join(active, "category_id", "left_anti").count() == 0
+
+
+def test_evidence_is_summed_where_a_tickets_words_have_met(spark):
+    t = _tickets(spark, 60)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = suggest.score(t.drop("category_id"), *suggest.train(t))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"hashpartitioning\(ticket_id#\w+, (category_id|token)#", plan)

@@ -9,6 +9,9 @@ per (ticket, category), and adds each category's prior and smoothing term.
 Only categories that share a word with the ticket are scored; a ticket that
 shares none gets the most common category.  Whole texts are used: title and
 description, every token.
+
+Evidence is summed only where all words of a ticket have met, so a task holds
+the sums of its own tickets and not those of nearly all.
 """
 
 from __future__ import annotations
@@ -16,18 +19,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketflow.operators.common import distinct_tickets
+from ticketflow.operators.common import distinct_tickets, written
 
 TOKEN = r"[^\p{L}\p{N}]+"
 
 
 def ticket_tokens(tickets: DataFrame) -> DataFrame:
-    """(ticket_id, token, n): lower-cased word counts of title and description."""
+    """(ticket_id, token): every lower-cased word of title and description, as often as it occurs."""
     text = F.lower(F.concat_ws(" ", F.col("title"), F.col("description")))
     words = tickets.select(F.col("id").alias("ticket_id"),
                            F.explode(F.split(text, TOKEN)).alias("token"))
-    return (words.where(F.length("token") >= 2)
-            .groupBy("ticket_id", "token").agg(F.count(F.lit(1)).alias("n")))
+    return words.where(F.length("token") >= 2)
 
 
 def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,7 +40,7 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     tokens = ticket_tokens(labelled).join(
         labelled.select(F.col("id").alias("ticket_id"), "category_id"), "ticket_id")
-    per = tokens.groupBy("category_id", "token").agg(F.sum("n").alias("count"))
+    per = tokens.groupBy("category_id", "token").agg(F.count(F.lit(1)).alias("count"))
     vocabulary = per.select("token").distinct().agg(F.count(F.lit(1))).scalar()
     docs = labelled.groupBy("category_id").agg(F.count(F.lit(1)).alias("docs"))
     all_docs = labelled.agg(F.count(F.lit(1))).scalar()
@@ -54,10 +56,11 @@ def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 def score(targets: DataFrame, weights: DataFrame, classes: DataFrame) -> DataFrame:
     """Best category per target ticket: ticket_id, category_id, probability."""
     tokens = ticket_tokens(targets)
-    sizes = tokens.groupBy("ticket_id").agg(F.sum("n").alias("size"))
-    evidence = (tokens.join(weights, "token")
-                .groupBy("ticket_id", "category_id")
-                .agg(F.sum(F.col("n") * F.col("w")).alias("e")))
+    sizes = tokens.groupBy("ticket_id").agg(F.count(F.lit(1)).alias("size"))
+    per_token = written(weights.groupBy("token").agg(F.collect_list(F.struct("category_id", "w")).alias("known")))
+    evidence = (tokens.join(per_token, "token").repartition("ticket_id")
+                .select("ticket_id", F.inline("known"))
+                .groupBy("ticket_id", "category_id").agg(F.sum("w").alias("e")))
     scored = (evidence.join(classes, "category_id").join(sizes, "ticket_id")
               .withColumn("s", F.col("prior") - F.col("size") * F.col("norm") + F.col("e")))
     # Scores are logarithms; the sum of their exponentials is taken around the best.
