@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -130,3 +131,24 @@ def test_passages_of_files_with_one_path_stay_apart(spark):
     rows = [("a/x", "Released under the MIT License."), ("a/x", "The license that was released for MIT is kept under many other words of this long line on gardens")]
     found = licences.scan_licences(spark.createDataFrame(rows, "path string, text string"), similar=0.9).collect()
     assert [(r.licence, r.similarity) for r in found] == [("MIT", 1.0)] * 2
+
+
+def test_language_model_learns_which_words_follow_which(spark):
+    # Made-up texts: "left" is always followed by "up", "right" by "down"; all four are equally frequent.
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choice(["left up", "right down"]) for _ in range(40)), "en", "s0") for i in range(200)]
+    rows += [(1000, "left up right down " * 10, "en", "s0"), (1001, "left down right up " * 10, "en", "s0")]
+    found = {r.doc_id: r for r in language_model.score_texts(table(spark, rows), F.col("doc_id") < 1000).collect()}
+    assert math.isclose(found[1000].base_score, found[1001].base_score)
+    assert found[1000].score > found[1001].score + 5
+
+
+def test_choices_are_probabilities():
+    import numpy as np
+
+    sizes = np.array([5, 1, 9, 2, 2, 7, 1])
+    choices = language_model.Choices(sizes, np.array([0, 0, 0, 1, 1, 1, 2]), 1)
+    at, steps = choices.of(np.arange(len(sizes)))
+    chance = 1 / (1 + np.exp(np.where(choices.up[at], -choices.odds[at], choices.odds[at])))
+    product = [np.prod(c) for c in np.split(chance, np.cumsum(steps)[:-1])]
+    assert np.allclose(product, sizes / np.array([15, 15, 15, 11, 11, 11, 1]), atol=1e-6)
